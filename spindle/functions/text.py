@@ -38,3 +38,8 @@ def message_value(instr_time: Column, voltage: Column) -> Column:
     v = F.coalesce(fixed6(voltage), F.lit("null"))
     return F.concat(F.lit('{"timestamp": '), micros_seconds_text(F.unix_micros(instr_time)),
                     F.lit(', "v": '), v, F.lit("}"))
+
+
+def fixed6_decimal(x: Column) -> Column:
+    """As :func:`fixed6` for an exact decimal input (no binary rounding first)."""
+    return F.bround(x, 6).cast("decimal(38,6)").cast("string")

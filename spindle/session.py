@@ -30,6 +30,9 @@ def make_session(master: str | None = None, app_name: str = "spindle",
     conf = dict(RECOMMENDED_CONF)
     conf.setdefault("spark.ui.enabled", "false")
     conf.setdefault("spark.ui.showConsoleProgress", "false")
+    if master and master.startswith("local"):
+        # Local mode runs every task inside the driver JVM.
+        conf.setdefault("spark.driver.memory", "16g")
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
