@@ -130,9 +130,9 @@ def ingest_gaps(samples: DataFrame, min_gap_ms: int = 1000) -> DataFrame:
         gap.alias("gap_ms"))
 
 
-def late_records(samples: DataFrame, delay_seconds: int = 4, block_bits: int = 20) -> DataFrame:
-    """Records whose record time is more than ``delay_seconds`` behind the greatest
-    record time seen earlier in the same stream partition (by offset).
+def seen_before(samples: DataFrame, block_bits: int = 20) -> DataFrame:
+    """Distinct records with ``seen``: the greatest record time among records of the
+    same stream partition at smaller offsets (NULL for the first).
 
     Offsets are cut into blocks of 2^block_bits; the running maximum is taken inside
     each block and carried across blocks through a per-block maximum table.
@@ -146,8 +146,14 @@ def late_records(samples: DataFrame, delay_seconds: int = 4, block_bits: int = 2
         Window.partitionBy("partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     ).alias("_carry"))
     df = df.join(carry, ["partition", "_blk"], "left")
-    seen = F.greatest(F.col("_inner"), F.col("_carry"))
-    lateness = F.unix_micros(seen) - F.unix_micros("ingest_time")
+    return df.withColumn("seen", F.greatest(F.col("_inner"), F.col("_carry"))).drop("_inner", "_carry", "_blk")
+
+
+def late_records(samples: DataFrame, delay_seconds: int = 4, block_bits: int = 20) -> DataFrame:
+    """Records whose record time is more than ``delay_seconds`` behind the greatest
+    record time seen earlier in the same stream partition (by offset)."""
+    df = seen_before(samples, block_bits)
+    lateness = F.unix_micros("seen") - F.unix_micros("ingest_time")
     return df.where(lateness > F.lit(delay_seconds * 1_000_000)).select(
         "partition", "offset", "subject_id", "channel", "ingest_time",
         (lateness / F.lit(1000)).cast("bigint").alias("lateness_ms"))
