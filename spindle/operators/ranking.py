@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spindle.session import checkpoint_root
+
 _INDEX_BITS = 33
 
 
@@ -17,6 +19,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     table of per-partition counts (one row per partition) gives each partition its
     offset. No partition ever holds more than its share of the rows.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _INDEX_BITS)

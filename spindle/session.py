@@ -50,15 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name a shared file system. Only when it is unset
     (a local session, a test) is a fresh local folder created and recorded in the
-    session, so later calls in the same session agree.
+    session, so later calls in the same session agree. The context's checkpoint
+    directory is set to the same folder, so ``DataFrame.checkpoint`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="spindle-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators.monitoring import seen_before
+from spindle.session import checkpoint_root
 
 
 def arrival_slices(raw: DataFrame, slices: int) -> DataFrame:
@@ -36,6 +37,7 @@ def land_slice(sliced: DataFrame, k: int, source: str) -> None:
 def replay(spark: SparkSession, raw: DataFrame, source: str, slices: int, run_query) -> None:
     """Land the archive slice by slice, calling ``run_query()`` (which processes
     everything available and stops) after each slice."""
+    checkpoint_root(spark)
     sliced = arrival_slices(raw, slices).checkpoint(eager=True)
     for k in range(slices):
         land_slice(sliced, k, source)
