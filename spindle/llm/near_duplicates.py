@@ -10,8 +10,8 @@ boundary between them chosen by estimated cost:
   is listed under every pair of those.
 * A large set is looked up in inverted lists: it is listed under its rarer shingles one by
   one. From ``SHINGLES`` on, only shingles whose hash falls into a fraction 1/2, 1/4 ... of
-  the range count, so that 48 to 96 are left on average; linked sets share about 86 percent of
-  them, and sharing less than half is rarer than one in ten million.
+  the range count, so that 128 to 256 are left on average; linked sets share about 86 percent of
+  them, and sharing less than 65 percent is rarer than one in a hundred million.
 
 How rare a shingle is, is counted over all texts. A list first compares all its members with
 one, the member whose shingles are the most common ones, which settles groups of copies
@@ -37,7 +37,7 @@ from spindle.llm.components import components
 from spindle.llm.rolling import mix
 from spindle.llm.shingles import PERCENT, linked_pairs, shingle_sets
 
-SHINGLES = 96  # sets of this size on use a part of their shingles
+SHINGLES = 256  # sets of this size on use a part of their shingles
 MOST_LIGHT = 32
 
 
@@ -78,8 +78,9 @@ def light_boundary(sizes: dict[int, int], list_length: float) -> int:
 
 
 def candidate_lists(classes: DataFrame) -> DataFrame:
-    """Lists (key) of class representatives (id, n) that may link; ``weight`` tells how common
-    a member's shingles are."""
+    """Lists (key) of class representatives (id, n) that may link. ``most`` is how many shingles
+    a member can share with another whose rarest common shingle is that of the list;
+    ``weight`` tells how common its shingles are."""
     # a set also counts at the next level if a partner, at most a third larger, can be there
     levels = F.array_distinct(F.array(level(F.col("n")), level(F.col("n") * 100 / PERCENT)))
     by_level = classes.select("id", "n", "shingles", F.explode(levels).alias("level"))
@@ -95,33 +96,41 @@ def candidate_lists(classes: DataFrame) -> DataFrame:
     boundary = light_boundary(sizes, stats or 1.0)
 
     # linked sets share this many shingles at least, so one of the m - need + 1 rarest
-    need = F.when(F.col("level") == 0, F.ceil(F.col("n") * PERCENT / 100)).otherwise(F.ceil(F.col("m") / 2))
+    need = F.when(F.col("level") == 0, F.ceil(F.col("n") * PERCENT / 100)).otherwise(F.ceil(F.col("m") * 0.65))
     rarest = lambda shares: F.slice("shared", 1, F.greatest(F.lit(0), F.size("shared") - need + shares).cast("int"))
+    # shingles are in order of rarity, so those before the first common one are not shared
+    most = F.when(F.col("level") == 0, F.size("shared") - F.col("at")).otherwise(F.col("n")).cast("bigint").alias("most")
     single = (shared.where((F.col("n") * 100 / PERCENT > boundary))
-              .select("id", "n", "weight", F.explode(rarest(1)).alias("s"), "level")
-              .select(F.xxhash64("level", "s.shingle").alias("key"), "id", "n", "weight"))
-    pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(
-        F.filter("rare", lambda y, j: j > i), lambda y: F.xxhash64(x["count"], x["shingle"], y["count"], y["shingle"]))))
+              .select("id", "n", "weight", "shared", F.posexplode(rarest(1)).alias("at", "s"), "level")
+              .select(F.xxhash64("level", "s.shingle").alias("key"), "id", "n", most, "weight"))
+    pairs = F.flatten(F.transform("rare", lambda x, i: F.transform(F.filter("rare", lambda y, j: j > i), lambda y: F.struct(
+        F.xxhash64(x["count"], x["shingle"], y["count"], y["shingle"]).alias("key"), i.alias("at")))))
     double = (shared.where((F.col("level") == 0) & (F.col("n") <= boundary)).withColumn("rare", rarest(2))
-              .select(F.explode(pairs).alias("key"), "id", "n", "weight"))
+              .select("id", "n", "weight", "shared", "level", F.inline(pairs)).select("key", "id", "n", most, "weight"))
     return single.union(double)
 
 
+def can_link(n: str, n_most: str, m: str, m_most: str):
+    """Whether sets of ``n`` and ``m`` shingles are similar enough if they share all they can; true
+    in one list at least for sets that are."""
+    common = F.least(n_most, m_most)
+    return 100 * common >= PERCENT * (F.col(n) + F.col(m) - common)
+
+
 def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all near duplicates among ``classes`` (id, n, shingles)."""
     lists = keep(candidate_lists(classes), "candidate-lists")
-    fits = lambda n, m: 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
-    hubs = lists.groupBy("key").agg(F.max(F.struct("weight", "id", "n")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    pairs = (lists.join(hubs, "key").where((F.col("id") != F.col("hub.id")) & fits(F.col("n"), F.col("hub.n")))
+    hubs = lists.groupBy("key").agg(F.max(F.struct("weight", "id", "n", "most")).alias("hub"), F.count("*").alias("size")).where("size > 1")
+    pairs = (lists.join(hubs, "key").where((F.col("id") != F.col("hub.id")) & can_link("n", "most", "hub.n", "hub.most"))
              .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
     pairs = keep(pairs, "hub-pairs")
     links = keep(linked_pairs(pairs, docs), "hub-links")
     found = components(links).toDF("id", "component")
-    apart = lists.select("key", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = lists.select("key", "id", "n", "most").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = keep(apart.join(open_keys, "key"), "open-lists")
-    left, right = apart.toDF("key", "a", "n", "ca"), apart.toDF("key", "b", "m", "cb")
-    rest = (left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & fits(F.col("n"), F.col("m")))
+    apart = keep(apart.join(open_keys, "key").select("key", "id", "n", "most", "component"), "open-lists")
+    left, right = apart.toDF("key", "a", "n", "n_most", "ca"), apart.toDF("key", "b", "m", "m_most", "cb")
+    rest = (left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & can_link("n", "n_most", "m", "m_most"))
             .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     return links.union(linked_pairs(keep(rest, "rest-pairs"), docs))
 
