@@ -31,9 +31,11 @@ KINDS = {
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
     "social": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\p{N}.-])\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\p{N})|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\p{N})",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}|(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'’-]{{1,30}} ){NAME}",
+    "name": rf"(?=\p{{Lu}})(?:(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}|(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'’-]{{1,30}} ){NAME})",
 }
-ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
+NUMBERS = "|".join(f"(?:{KINDS[k]})" for k in ("card", "ip", "social", "phone"))
+# a look at the next character spares most positions the longer patterns
+ENTITY = rf"{KINDS['email']}|(?=[+(\d])(?:{NUMBERS})|{KINDS['name']}"
 # letters by script: first small consonants, then small vowels, in turn
 SCRIPTS = {"a-zß-öø-ÿ": ("bcdfglmnprstvz", "aeiou"), "а-яё": ("бвгдзклмнпрст", "аеиоу"), "α-ωά-ώ": ("βγδζκλμνπρστ", "αεηιο")}
 
