@@ -24,7 +24,8 @@ def message_rejects(spark: SparkSession, folder: str, quarantine: str | None = N
     the first reason it fails, and return the quarantined rows."""
     path = quarantine or job_output(spark, "quarantine", folder)
     M.write_quarantine(M.reject_messages(tables.messages(spark, folder)), path)
-    return spark.read.parquet(path).select("partition", "offset", "key", "value", "reason")
+    schema = "partition int, offset bigint, key binary, value binary, reason string"
+    return spark.read.schema(schema).parquet(path).select("partition", "offset", "key", "value", "reason")
 
 
 def encode_samples(samples: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _converted(spark: SparkSession, folder: str) -> DataFrame:
 def frame_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Frame CSV lines of every converted recording, written one file per recording."""
     lines = Rec.frame_text_lines(_converted(spark, folder), montage_names(spark, folder))
-    write_recording_texts(spark, lines, job_output(spark, "frames", folder))
+    write_recording_texts(spark, lines, job_output(spark, "frame_csv", folder) + "/frames")
     return lines.select("recording_id", "line", "text")
 
 
@@ -87,7 +87,7 @@ def edf_csv_conversion(spark: SparkSession, folder: str) -> DataFrame:
     names = montage_names(spark, folder)
     recording_validation(spark, folder)
     conv = _converted(spark, folder)
-    write_recording_texts(spark, Rec.frame_text_lines(conv, names), job_output(spark, "frames", folder))
+    write_recording_texts(spark, Rec.frame_text_lines(conv, names), job_output(spark, "frame_csv", folder) + "/frames")
     return conv.select("recording_id", "offset_s", *[channel_column(n) for n in names])
 
 

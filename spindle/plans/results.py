@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.config import DEFAULT_ALERT_THRESHOLD, MONTAGE_CHANNELS
+from spindle.config import DEFAULT_ALERT_THRESHOLD
 from spindle.operators import results as R
 from spindle.sinks.files import job_output, replace_table
 from spindle.sources import tables
@@ -58,7 +58,7 @@ def indicator_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def montage_names(spark: SparkSession, folder: str) -> list[str]:
     """Channel names of the montage table in position order (a fixed 23-row table)."""
     rows = (tables.montage_channels(spark, folder).orderBy("position")
-            .select("channel").limit(len(MONTAGE_CHANNELS) * 4).collect())
+            .select("channel").collect())
     return [r.channel for r in rows]
 
 

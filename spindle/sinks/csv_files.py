@@ -16,9 +16,11 @@ def write_recording_texts(spark: SparkSession, lines: DataFrame, root: str) -> N
     then moved to their final names (a metadata operation of the file system).
     """
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (lines.repartition("recording_id").sortWithinPartitions("recording_id", "line")
+    # the writer keeps this order because it begins with its partition columns
+    (lines.repartition("subject_id", "recording_id").sortWithinPartitions("subject_id", "recording_id", "line")
      .select("subject_id", "recording_id", "text")
-     .write.mode("overwrite").partitionBy("subject_id", "recording_id").text(staging))
+     .write.mode("overwrite").option("maxRecordsPerFile", 0)
+     .partitionBy("subject_id", "recording_id").text(staging))
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path

@@ -18,6 +18,11 @@ REJECT_REASONS = ("key_missing", "key_invalid", "subject_missing", "channel_miss
                   "value_missing", "value_invalid", "time_missing")
 
 _JSON_SPACE = " \t\r\n"
+# Put after a text while it is parsed: the parser stops after the first value, so this is
+# only seen if nothing but that value stood in the text.
+_END = "end of record"
+# Seconds from the years 1 to 9999, which timestamps can hold.
+_EARLIEST, _LATEST = -62_135_596_800, 253_402_300_799
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -30,6 +35,15 @@ def _is_json_object(text: Column, parsed: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def _parse_whole(data: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), data.cast("string"), F.lit(f',"{_END}"]')))
+
+
+def _only_value(parsed: Column) -> Column:
+    """The value of a text parsed by ``_parse_whole``, NULL if more stood in it."""
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def _member_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
@@ -50,16 +64,18 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     # into the filters that split accepted from rejected records: each text is
     # parsed exactly once.
     parsed = F.inline(F.array(F.struct(
-        F.try_parse_json(F.col("key").cast("string")).alias("_k"),
-        F.try_parse_json(F.col("value").cast("string")).alias("_v"))))
+        _parse_whole(F.col("key")).alias("_ks"), _parse_whole(F.col("value")).alias("_vs"))))
     df = raw.select("key", "value", "partition", "offset",
                     F.col("timestamp").alias("ingest_time"), parsed)
+    df = df.select("*", _only_value(F.col("_ks")).alias("_k"), _only_value(F.col("_vs")).alias("_v")).drop("_ks", "_vs")
     df = df.select("*",
                    _is_json_object(F.col("key").cast("string"), F.col("_k")).alias("_key_ok"),
                    _is_json_object(F.col("value").cast("string"), F.col("_v")).alias("_value_ok"))
     subject_ok = F.coalesce(_member_type(F.col("_k"), "subject") == "STRING", F.lit(False))
     channel_ok = F.coalesce(_member_type(F.col("_k"), "ch") == "STRING", F.lit(False))
-    time_ok = F.coalesce(_member_type(F.col("_v"), "timestamp").rlike(_NUMERIC), F.lit(False))
+    seconds = F.try_variant_get(F.col("_v"), "$.timestamp", "decimal(38,18)")
+    seconds = F.when(seconds.between(_EARLIEST, _LATEST), seconds)
+    time_ok = F.coalesce(_member_type(F.col("_v"), "timestamp").rlike(_NUMERIC) & seconds.isNotNull(), F.lit(False))
     v_numeric = F.coalesce(_member_type(F.col("_v"), "v").rlike(_NUMERIC), F.lit(False))
     reason = (F.when(F.col("key").isNull(), "key_missing")
               .when(~F.col("_key_ok"), "key_invalid")
@@ -68,7 +84,6 @@ def parse_messages(raw: DataFrame) -> DataFrame:
               .when(F.col("value").isNull(), "value_missing")
               .when(~F.col("_value_ok"), "value_invalid")
               .when(~time_ok, "time_missing"))
-    seconds = F.try_variant_get(F.col("_v"), "$.timestamp", "decimal(38,18)")
     return df.select(
         "key", "value", "partition", "offset", "ingest_time",
         F.try_variant_get(F.col("_k"), "$.subject", "string").alias("subject_id"),

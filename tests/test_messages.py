@@ -84,3 +84,14 @@ def test_six_decimal_text(spark):
     df = spark.createDataFrame([(2 / 256,), (-0.5,), (123.4567895,), (0.0,)], "x double")
     got = [r[0] for r in df.select(text.fixed6(F.col("x"))).collect()]
     assert got == ["0.007812", "-0.500000", "123.456790", "0.000000"]
+
+
+def test_trailing_text_and_impossible_times_are_rejected(spark, tmp_path):
+    # Made-up messages: the second and third hold more than one value, the last two lie outside the calendar.
+    key = b'{"subject": "s1", "ch": "C3-P3"}'
+    values = [b' {"timestamp": 5, "v": 1} ', b'{"timestamp": 5} {"x": 1}', b'{"timestamp": 5} junk}', b'{"timestamp": 5}, {"x": 1}',
+              b'{"timestamp": 1773043205000000}', b'{"timestamp": -1e15}']
+    rows = M.parse_messages(_raw(spark, [(key, v) for v in values])).orderBy("offset").collect()
+    assert [r.reason for r in rows] == [None, "value_invalid", "value_invalid", "value_invalid", "time_missing", "time_missing"]
+    _raw(spark, [(key, values[0])]).write.parquet(str(tmp_path / "eeg_messages.parquet"))
+    assert messages.message_rejects(spark, str(tmp_path)).count() == 0
