@@ -14,6 +14,11 @@ the same wherever the string stands; strings whose smallest inner fingerprint oc
 in the corpus cannot repeat. The repeated ones are noted in a bit filter of fixed size,
 which may let single strings through but never keeps out repeated ones.
 
+Long repeats are settled before that. Inner fingerprints also cut each text into segments of
+about ``SEGMENT`` strings, at the same places wherever a passage stands. All strings of a
+segment that occurs twice are repeated. Only where a single segment may share strings with it
+are they exchanged at all, and then one chunk sends them for all that hold the segment.
+
 Null texts are empty and lose nothing; repeated rows are separate documents, so texts of at
 least ``LENGTH`` bytes that occur twice lose everything.
 """
@@ -30,14 +35,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.common import documents, id_text, keep
-from spindle.llm.rolling import PrefixHash, sliding
+from spindle.llm.rolling import PrefixHash, mix, sliding
 
 LENGTH = 400
 INNER = 256
+SEGMENT = 64
 CHUNK_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 20
 RANGE_BYTES = 16 << 20  # bytes of text for each value range, which bounds a merge's memory
 FILTER_WORDS = 1 << 21  # 64-bit words
+BROADCAST_SEGMENTS = 8_000_000  # 8 bytes each
 CHUNK_SCHEMA = "chunk bigint, doc_ids array<bigint>, sizes array<bigint>, data binary"
 
 
@@ -89,6 +96,15 @@ def _row_arrays(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), sizes
 
 
+def _segments(hashes: PrefixHash, inner: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First string, number of strings, and fingerprint of each segment of some documents."""
+    cut = np.diff(room, prepend=0) > 0  # a document begins
+    cut[:len(inner)] |= inner < np.uint64((1 << 64) // SEGMENT)
+    firsts = np.flatnonzero(cut & (room >= LENGTH))
+    strings = np.minimum(np.diff(firsts, append=len(room)), room[firsts] - LENGTH + 1)
+    return firsts, strings, hashes.spans(firsts, firsts + strings + LENGTH - 1)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct smallest inner fingerprints of each chunk and how often each is chosen."""
     span = LENGTH - INNER + 1
@@ -107,10 +123,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.minimum(times, 2))], names=["key", "times"])
 
 
-def repeated_filter(chunks: DataFrame) -> np.ndarray:
-    """Bit filter of the inner fingerprints that occur more than once, ``FILTER_WORDS`` words."""
-    keys = chunks.mapInArrow(_anchors, "key bigint, times bigint").groupBy("key").agg(F.sum("times").alias("n")).where("n > 1")
-    word = F.shiftrightunsigned("key", 64 - FILTER_WORDS.bit_length() + 1)
+def bit_filter(keys: DataFrame) -> np.ndarray:
+    """Bit filter of ``FILTER_WORDS`` words that holds all of ``keys`` (key). Places come from the
+    low bits, as smallest values have high bits in common."""
+    word = F.shiftrightunsigned("key", 6).bitwiseAND(FILTER_WORDS - 1)
     bits = keys.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
     table = bits.toPandas()  # bounded by the filter's size
     out = np.zeros(FILTER_WORDS, np.uint64)
@@ -118,20 +134,68 @@ def repeated_filter(chunks: DataFrame) -> np.ndarray:
     return out
 
 
-def candidates(data: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and fingerprints of the strings that the filter lets through."""
-    places, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    shift = np.uint64(64 - FILTER_WORDS.bit_length() + 1)
+def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    word = (keys >> np.uint64(6) & np.uint64(FILTER_WORDS - 1)).astype(np.int64)
+    return bits[word] >> (keys & np.uint64(63)) & np.uint64(1) > 0
+
+
+def _chunk_segments(row: dict, bits: np.ndarray) -> pa.RecordBatch:
+    """The distinct segments of a chunk with strings that may be repeated, once for each smallest
+    inner fingerprint (anchor) of those strings, and how often each occurs."""
+    keys, anchors = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+    for _, data, room in _blocks(*_row_arrays(row)):
+        if len(data) < LENGTH:
+            continue
+        hashes = PrefixHash(data)
+        whole, least, inner = _inner(hashes, room)
+        _, strings, segments = _segments(hashes, inner, room)
+        least, which = least[whole], np.repeat(np.arange(len(strings)), strings)
+        new = np.diff(which, prepend=-1) > 0
+        new[1:] |= least[1:] != least[:-1]
+        new = np.flatnonzero(new)
+        new = new[_holds(bits, least[new])]
+        # in periodic text an anchor comes back within a segment
+        new = new[np.unique(mix(which[new].astype(np.uint64)) ^ least[new], return_index=True)[1]]
+        keys.append(segments[which[new]])
+        anchors.append(least[new])
+    keys, anchors = np.concatenate(keys), np.concatenate(anchors)
+    _, first, times = np.unique(mix(keys) ^ anchors, return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(first), row["chunk"], np.int64)), pa.array(keys[first].view(np.int64)), pa.array(anchors[first].view(np.int64)),
+         pa.array(np.minimum(times, 2))], names=["chunk", "key", "anchor", "times"])
+
+
+def repeated_segments(segments: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """For each chunk, the repeated segments it may send (``sent``) and those left to another
+    (``left``); and a filter of the anchors in segments that occur once."""
+    counted = keep(segments.groupBy("key", "anchor").agg(F.min("chunk").alias("sender"), F.sum("times").alias("n")), "counted-segments")
+    repeated = counted.where("n > 1").groupBy("key").agg(F.min("sender").alias("sender"))
+    sent = F.col("sender") == F.col("chunk")
+    by_chunk = segments.select("chunk", "key").distinct().join(repeated, "key").groupBy("chunk").agg(
+        F.collect_list(F.when(sent, F.col("key"))).alias("sent"), F.collect_list(F.when(~sent, F.col("key"))).alias("left"))
+    return keep(by_chunk, "repeated-segments"), bit_filter(counted.where("n = 1").select(F.col("anchor").alias("key")))
+
+
+def candidates(row: dict, data: np.ndarray, sizes: np.ndarray, bits: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and fingerprints of the strings that a chunk sends; and the positions of all
+    strings in repeated segments. ``bits`` and ``single`` are filters of the anchors that are
+    repeated, and of those in segments that occur once."""
+    places, keys, known = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    sent, left = (np.array(row[name] or [], np.int64).view(np.uint64) for name in ("sent", "left"))
     for at, block, room in _blocks(data, sizes):
         if len(block) < LENGTH:
             continue
         hashes = PrefixHash(block)
-        whole, least, _ = _inner(hashes, room)
-        hit = bits[(least >> shift).astype(np.int64)] >> (least & np.uint64(63)) & np.uint64(1)
-        place = np.flatnonzero(whole & (hit > 0))
+        whole, least, inner = _inner(hashes, room)
+        _, strings, segments = _segments(hashes, inner, room)
+        # segments hold all whole strings, in order
+        inside, least = np.flatnonzero(whole), least[whole]
+        elsewhere, here = np.repeat(np.isin(segments, left), strings), np.repeat(np.isin(segments, sent), strings)
+        known.append(inside[elsewhere | here] + at)
+        place = inside[_holds(bits, least) & ~elsewhere & (~here | _holds(single, least))]
         places.append(place + at)
         keys.append(hashes.windows(LENGTH)[place])
-    return np.concatenate(places), np.concatenate(keys)
+    return np.concatenate(places), np.concatenate(keys), np.concatenate(known)
 
 
 def front_code(keys: np.ndarray) -> bytes:
@@ -179,12 +243,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chunks = keep(rows.mapInArrow(_chunks, CHUNK_SCHEMA), "passage-chunks")
     total = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     ranges = total // RANGE_BYTES + 1
-    bits = rows.sparkSession.sparkContext.broadcast(repeated_filter(chunks))
+    anchors = chunks.mapInArrow(_anchors, "key bigint, times bigint").groupBy("key").agg(F.sum("times").alias("n"))
+    bits = rows.sparkSession.sparkContext.broadcast(bit_filter(anchors.where("n > 1")))
+
+    def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield _chunk_segments(row, bits.value)
+
+    segments = keep(chunks.mapInArrow(segment_rows, "chunk bigint, key bigint, anchor bigint, times bigint"), "passage-segments")
+    segments, single = repeated_segments(segments)
+    single = rows.sparkSession.sparkContext.broadcast(single)
+    if (segments.agg(F.sum(F.size("sent") + F.size("left"))).first()[0] or 0) <= BROADCAST_SEGMENTS:
+        segments = F.broadcast(segments)
+    chunks = chunks.join(segments, "chunk", "left")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = np.unique(candidates(*_row_arrays(row), bits.value)[1])
+                keys = np.unique(candidates(row, *_row_arrays(row), bits.value, single.value)[1])
                 cuts = _ranges(keys, ranges)
                 filled = np.flatnonzero(np.diff(cuts))
                 coded = [front_code(keys[cuts[r]:cuts[r + 1]]) for r in filled]
@@ -199,21 +276,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield _cut(row, bits.value, ranges, with_text)
+                yield _cut(row, bits.value, single.value, ranges, with_text)
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     return chunks.join(answers, "chunk", "left").mapInArrow(cut, schema + (", kept binary" if with_text else ""))
 
 
-def _cut(row: dict, bits: np.ndarray, ranges: int, with_text: bool) -> pa.RecordBatch:
+def _cut(row: dict, bits: np.ndarray, single: np.ndarray, ranges: int, with_text: bool) -> pa.RecordBatch:
     data, sizes = _row_arrays(row)
-    places, keys = candidates(data, sizes, bits)
+    places, keys, known = candidates(row, data, sizes, bits, single)
     unique, which, times = np.unique(keys, return_inverse=True, return_counts=True)
     cuts, repeated = _ranges(unique, ranges), times > 1
     for answer in row["answers"] or []:
         start, stop = cuts[answer["part"]], cuts[answer["part"] + 1]
         repeated[start:stop] |= np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=stop - start).astype(bool)
-    places = places[repeated[which]]
+    places = np.union1d(places[repeated[which]], known)
     edges = np.zeros(len(data) + LENGTH + 1, np.int32)
     edges[places] += 1
     edges[places + LENGTH] -= 1

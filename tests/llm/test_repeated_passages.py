@@ -40,6 +40,8 @@ def test_against_brute_force(make_docs):
     texts = ODD_TEXTS + [noise(300) + shared + noise(200), shared[:500] + noise(100), noise(50) + shared[150:] + noise(10) + shared,
                          short + noise(500), noise(20) + short, exact, "x" + exact, exact[1:], noise(3000), "ab" * 400, "q" * N, "q" * (N + 1)]
     texts += [texts[-4]] * 3
+    # periodic stretches too short to repeat a whole string
+    texts += [noise(100) + (noise(150) * 4)[:450] + noise(100) for _ in range(300)]
     got = {r[0]: tuple(r[1:]) for r in remove_repeats(make_docs(texts).repartition(4)).collect()}
     expected = brute_force(texts)
     assert len(got) == len(texts)
