@@ -81,30 +81,36 @@ def surrogate(d: np.ndarray, u: np.ndarray, mode: str = "half") -> np.ndarray:
     raise ValueError(f"unknown surrogate mode {mode!r}")
 
 
+ENTROPY_CELLS = 1 << 22  # distances held at a time
+
+
 def approximate_entropy(z: np.ndarray, order: int = 2, r_factor: float = 0.2,
                         r: float | None = None) -> float:
     """Approximate entropy Phi(m) - Phi(m+1), Chebyshev distance, self-matches counted,
-    tolerance r = r_factor * sample standard deviation (divisor L - 1) unless given."""
+    tolerance r = r_factor * sample standard deviation (divisor L - 1) unless given.
+
+    Distances are compared in blocks of rows, so memory grows with the length of ``z`` only."""
     z = np.asarray(z, dtype=np.float64)
     n = z.shape[0]
     if n < order + 2:
         return float("nan")
     if r is None:
         r = r_factor * np.std(z, ddof=1)
-    diff = np.subtract.outer(z, z)
-    np.abs(diff, out=diff)
-    close = diff <= r
-    del diff
-    phis = []
-    match = close[: n - order + 1, : n - order + 1].copy()
-    for q in range(1, order):
-        match &= close[q: n - order + 1 + q, q: n - order + 1 + q]
-    for m in (order, order + 1):
-        if m == order + 1:
-            match = match[:-1, :-1] & close[m - 1:, m - 1:]
-        counts = np.count_nonzero(match, axis=1) / float(n - m + 1)
-        phis.append(np.log(counts).mean())
-    return float(phis[0] - phis[1])
+    k = n - order + 1
+    short, longer = np.empty(k), np.empty(k - 1)
+    rows = max(1, ENTROPY_CELLS // n)
+    for lo in range(0, k, rows):
+        hi, last = min(k, lo + rows), min(k - 1, lo + rows)
+        diff = np.subtract.outer(z[lo:hi + order], z)
+        np.abs(diff, out=diff)
+        close = diff <= r
+        match = close[:hi - lo, :k].copy()
+        for q in range(1, order):
+            match &= close[q:hi - lo + q, q:k + q]
+        short[lo:hi] = np.count_nonzero(match, axis=1)
+        match = match[:last - lo, :-1] & close[order:last - lo + order, order:]
+        longer[lo:last] = np.count_nonzero(match, axis=1)
+    return float(np.log(short / k).mean() - np.log(longer / (k - 1)).mean())
 
 
 def indicator(x: np.ndarray, subject: str, channel: str, window_end_us: int,

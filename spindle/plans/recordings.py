@@ -158,20 +158,26 @@ def _append_results(spark: SparkSession, scored: DataFrame, folder: str, job: st
     return rows
 
 
-def recording_backfill_scores(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    """Score archived EDF recordings over instrument time and append to the results."""
-    recording_validation(spark, folder)
+def _recording_scores(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Scores of archived EDF recordings over instrument time."""
     samples = _edf_valid_samples(spark, folder).select(
         "subject_id", "channel", "instr_time", F.col("voltage").cast("float").alias("voltage"),
         "recording_id", "sample_idx")
     windows = sliding_windows(samples, "instr_time", cfg, tie_cols=("recording_id", "sample_idx"),
                               dedup_cols=None)
-    return _append_results(spark, score_windows(windows, cfg), folder, "recording_backfill")
+    return score_windows(windows, cfg)
+
+
+def recording_backfill_scores(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Score archived EDF recordings over instrument time and append to the results."""
+    recording_validation(spark, folder)
+    return _append_results(spark, _recording_scores(spark, folder, cfg), folder, "recording_backfill")
 
 
 def recording_alerts(spark: SparkSession, folder: str,
                      threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
-    return Res.threshold_alerts(recording_backfill_scores(spark, folder), threshold)
+    """Windows of archived EDF recordings at or over the threshold; the result table stays as it is."""
+    return Res.threshold_alerts(_recording_scores(spark, folder), threshold)
 
 
 def frame_backfill_scores(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:

@@ -126,7 +126,10 @@ _SAMPLE_ARROW = pa.schema([
 
 
 def _decode_batches(batches, max_rows: int = 1 << 16):
-    """mapInArrow body: decode the selected signals of each file into sample rows."""
+    """mapInArrow body: decode the selected signals of each file into sample rows.
+
+    Files whose header lacks the record duration or a calibration value have no samples.
+    """
     for batch in batches:
         cols = batch.to_pydict()
         for r in range(batch.num_rows):
@@ -134,7 +137,9 @@ def _decode_batches(batches, max_rows: int = 1 << 16):
             ns = cols["n_signals"][r]
             complete = cols["complete"][r] or 0
             spr = cols["spr"][r]
-            if not ns or not complete or content is None or any(x is None for x in spr):
+            if not ns or not complete or content is None or not cols["record_seconds"][r]:
+                continue
+            if any(x is None for name in ("spr", "pmin", "pmax", "dmin", "dmax") for x in cols[name][r]):
                 continue
             header_bytes = 256 * (ns + 1)
             per_record = int(sum(spr))

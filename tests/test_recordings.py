@@ -117,3 +117,13 @@ def test_timeline_chains_after_registered_start(spark):
     assert tl["s1_02"].source == "chained"
     assert tl["s1_02"].start_time == start + dt.timedelta(seconds=2)
     assert tl["s1_03"].start_time == start + dt.timedelta(seconds=4)
+
+
+def test_headers_with_blank_numbers_are_skipped(spark):
+    good = make_edf(["A", "B"])
+    calibration = 256 + 2 * (16 + 80 + 8)  # physical minimum of the first signal
+    # deliberately corrupted for the test
+    blank = [good[:at] + b" " * 8 + good[at + 8:] for at in (244, calibration, calibration + 16, calibration + 32)]
+    files = _files(spark, [(f"archive/edf/s1/s1_0{i}.edf", c) for i, c in enumerate([good, *blank])])
+    samples = edf.decode_signals(edf.all_signals(edf.edf_headers(files, keep_content=True)))
+    assert {(r.recording_id, r["count"]) for r in samples.groupBy("recording_id").count().collect()} == {("s1_00", 1024)}

@@ -37,6 +37,14 @@ def test_entropy_known_answers():
     assert signal.approximate_entropy(np.full(100, 3.5)) == 0.0
 
 
+def test_entropy_in_blocks(monkeypatch):
+    z = np.random.default_rng(8).normal(size=501).cumsum()
+    whole = signal.approximate_entropy(z)
+    for cells in (1, 501 * 7, 501 * 499, 501 * 500):
+        monkeypatch.setattr(signal, "ENTROPY_CELLS", cells)
+        assert signal.approximate_entropy(z) == whole
+
+
 def test_entropy_brute_force():
     rng = np.random.default_rng(7)
     z = rng.normal(size=60)
