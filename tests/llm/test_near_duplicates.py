@@ -61,6 +61,17 @@ def test_against_all_pairs(make_docs):
     assert got == expected
 
 
+def test_long_texts_just_similar_enough(make_docs):
+    # Each second text is the one before and a third more: a similarity of exactly 0.75. The numbers
+    # are those of texts whose common shingles are unevenly spread over the range of hashes.
+    texts = []
+    for i in (3477, 3539, 5419):
+        words = [f"{i}w{j}" for j in range(684)]
+        texts += [" ".join(words[:514]), " ".join(words)]
+    groups = near_duplicate_groups(make_docs(texts))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_tables_as_they_are(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     assert {r[0]: tuple(r[1:]) for r in near_duplicate_report(spark, sf001).collect()} == all_pairs(rows)
