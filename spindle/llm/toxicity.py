@@ -51,7 +51,6 @@ BUILT_IN = np.array([-4.0, 4.0, 5.0, 1.0, 2.0, 5.0, 1.0])
 MOST = 3  # clauses of a kind beyond this add nothing
 CLAUSE = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+")
-NOT_LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
 def compose(machines: tuple[dict, ...]) -> dict[tuple, tuple]:
@@ -90,13 +89,13 @@ class Grammar:
     def __post_init__(self):
         self.kinds = {w: k for k, words in WORDS.items() for w in words.split()}
         self.kinds |= {w: INSULT for w in self.learnt if w not in self.kinds}
-        self.harmful = frozenset(w.encode() for w, k in self.kinds.items() if k in (INSULT, THREAT))
+        self.harmful = frozenset(w for w, k in self.kinds.items() if k in (INSULT, THREAT))
 
     def clauses(self, text: str) -> list[int]:
         """How many clauses of each of ``KINDS`` the text has."""
         found = [0] * len(KINDS)
         text = text.lower()
-        if self.harmful.isdisjoint(text.encode().translate(NOT_LETTERS).split()):
+        if self.harmful.isdisjoint(WORD.findall(text)):
             return found
         for clause in CLAUSE.split(text):
             kind = clause_kind([self.kinds.get(w, OTHER) for w in WORD.findall(clause)])

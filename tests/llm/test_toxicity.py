@@ -24,6 +24,12 @@ def test_clauses_not_words():
     assert score(Grammar().clauses("You idiot")) > 0.5 > score(Grammar().clauses("You are not an idiot"))
 
 
+def test_words_beside_any_punctuation():
+    # Insults made up for the test.
+    assert kinds("¡idiota!") == kinds("idiot…") == kinds("«connard»") == ["insult"]
+    assert kinds("“you idiot”") == ["aimed insult"]
+
+
 def test_companions_are_passed_over():
     rows = [(frozenset({"bad", "copy"}), 1)] * 10 + [(frozenset({"bad"}), 1)] * 10 + [(frozenset({"copy"}), 0)] * 2
     assert explaining_words(rows, 3) == ["bad"]
