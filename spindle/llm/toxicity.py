@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,6 @@ from spindle.llm.common import documents, id_text, keep
 from spindle.sources.tables import read_table
 
 TRAIN_ROWS = 20_000
-CANDIDATES = 400
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 # Everyday words of the grammar in English, German, French and Spanish.
 WORDS = {
@@ -132,33 +132,43 @@ def explaining_words(rows: list[tuple[frozenset, int]], least: float) -> list[st
         for w in words:
             texts.setdefault(w, []).append(i)
     weight = [1.0 if toxic else -5.0 for _, toxic in rows]
+    names = sorted(texts, reverse=True)
+    # gains only fall, so a word whose gain is still the one noted here is the best of all
+    queue = [(-sum(weight[i] for i in texts[w]), at) for at, w in enumerate(names)]
+    heapify(queue)
     chosen = []
-    while texts:
-        gain = {w: sum(weight[i] for i in own) for w, own in texts.items()}
-        best = max(gain, key=lambda w: (gain[w], w))
-        if gain[best] < least:
-            break
-        chosen.append(best)
-        for i in texts.pop(best):
+    while queue and -queue[0][0] >= least:
+        noted, at = queue[0]
+        own = texts[names[at]]
+        gain = sum(weight[i] for i in own)
+        if gain < -noted:
+            heapreplace(queue, (-gain, at))
+            continue
+        heappop(queue)
+        chosen.append(names[at])
+        for i in own:
             weight[i] *= 0.5 if weight[i] > 0 else 1.0
     return chosen
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Grammar:
-    """Learn insults and weights from at most ``rows`` of ``labels`` (doc_id, toxic 0 or 1)."""
+    """Learn insults and weights from at most ``rows`` of ``labels`` (doc_id, toxic 0 or 1).
+
+    Copies of a text count once when insults are learnt.
+    """
     # the bound makes this table small enough for a broadcast
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     train = keep(id_text(docs).join(F.broadcast(known), "doc_id"), "toxicity-training")
     n = {r.toxic: r["count"] for r in train.groupBy("toxic").count().collect()}
     if not n.get(0) or not n.get(1):
         return Grammar()
-    least = max(3, n[1] // 100)
+    once = keep(train.select("text", "toxic").distinct(), "toxicity-texts")
+    least = max(3, once.where("toxic = 1").count() // 100)
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word")
-    words = train.select("doc_id", "toxic", word)
+    words = once.select("toxic", word)
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     telling = (words.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))
-               .where((F.col("toxic") >= least) & (F.col("clean") * 10 <= F.col("toxic")))
-               .orderBy(F.desc(F.col("toxic") - 5 * F.col("clean")), "word").limit(CANDIDATES))
+               .where((F.col("toxic") >= least) & (F.col("clean") * 10 <= F.col("toxic"))).select("word"))
     candidates = frozenset(r.word for r in telling.collect())
     grammar = Grammar()
 
@@ -167,7 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Grammar:
             found = [sorted(candidates.intersection(WORD.findall(t.lower()))) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int64()), pa.array(found, pa.list_(pa.string()))], names=["toxic", "words"])
 
-    texts = train.mapInArrow(reduced, "toxic bigint, words array<string>").where(F.size("words") > 0).collect()
+    texts = once.mapInArrow(reduced, "toxic bigint, words array<string>").where(F.size("words") > 0).collect()
     known_words = frozenset(grammar.kinds)
     left = [(frozenset(r.words), r.toxic) for r in texts if known_words.isdisjoint(r.words)]
     grammar = Grammar(explaining_words(left, least))

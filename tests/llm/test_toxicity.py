@@ -35,6 +35,16 @@ def test_companions_are_passed_over():
     assert explaining_words(rows, 3) == ["bad"]
 
 
+def test_copies_do_not_crowd_out_insults(spark, make_docs):
+    # Words made up for the test: one long text has many copies, "blarg" is in a few others.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    long = " ".join(f"q{a}{b}" for a in letters for b in letters)
+    toxic = [long] * 30 + [f"the {x}{x} blarg" for x in letters[:8]]
+    docs = make_docs(toxic + [f"the {x}{x} house" for x in letters])
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(toxic) + 26)], "doc_id bigint, toxic int")
+    assert fit(docs, labels).learnt == ["blarg"]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
