@@ -9,7 +9,10 @@ All steps are DataFrame operations. Words are runs of letters and digits in lowe
 3. Multi-index search. Two fingerprints that differ in at most ``RADIUS`` bits differ in at most
    ``RADIUS // 4`` bits in one of their four 16-bit blocks. Items are listed under all blocks
    that near to theirs, so a lookup by block misses none within the radius.
-4. Verification. A window matches if it holds at least ``SIMILARITY`` of the weight of the
+4. Partly quoted items. Other words around a quote can move a fingerprint beyond any useful
+   radius. So windows are also looked up by each item's rarest shingles, as many as weigh more
+   than a match may lack: every match holds one of them.
+5. Verification. A window matches if it holds at least ``SIMILARITY`` of the weight of the
    item's shingles, where a shingle weighs less the more items share it.
 
 Items of fewer than five words are too short to tell and match nothing. Null texts have no
@@ -18,7 +21,7 @@ words. Copies of a row give the same matches once each; null ids are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.llm.common import documents, id_text, keep, small
@@ -85,13 +88,25 @@ def near_items(found: DataFrame, items: DataFrame, radius: int = RADIUS) -> Data
             .select("window", "item_id").distinct())
 
 
+def quoted_items(found: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of ``found`` (window, words) and items that include all whose similarity suffices."""
+    item = Window.partitionBy("item_id", "n", "simhash")
+    before = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle", "place")) - F.col("weight")
+    may_lack = (1 - SIMILARITY) * F.sum("weight").over(item) + 1e-6
+    rare = items.select("item_id", "n", "simhash", F.inline("shingles")).select("item_id", "shingle", (before <= may_lack).alias("rare"))
+    rare = keep(rare.where("rare").select("item_id", "shingle").distinct(), "benchmark-rare-shingles")
+    own = found.select("window", F.expr(SHINGLES).alias("all")).select("window", F.explode_outer("all").alias("shingle"))
+    return own.join(small(rare, BROADCAST_ROWS), "shingle").select("window", "item_id").distinct()
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, item_id, similarity, first_word and n_words of each benchmark item's best match in each text."""
     docs, items = id_text(docs, id_col, text_col), benchmark_items(benchmark)
     laid = keep(windows(docs, items).withColumn("window", F.xxhash64("words")), "window-words")
     # texts that share a passage share its windows, which are compared once
     distinct = keep(fingerprint(laid.groupBy("window").agg(F.first("words").alias("words"))), "window-fingerprints")
-    pairs = near_items(distinct, items).join(distinct, "window").join(items.select("item_id", "shingles"), "item_id")
+    pairs = near_items(distinct, items).union(quoted_items(distinct, items)).distinct()
+    pairs = pairs.join(distinct, "window").join(items.select("item_id", "shingles"), "item_id")
     pairs = pairs.withColumn("own", F.expr(SHINGLES))
     weight = "aggregate({}, 0D, (sum, s) -> sum + s.weight)"
     similarity = F.expr(weight.format("filter(shingles, s -> array_contains(own, s.shingle))") + " / " + weight.format("shingles"))

@@ -42,6 +42,19 @@ def test_planted_passages(spark, make_docs):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_partly_quoted_items(spark, make_docs):
+    rng = np.random.default_rng(6)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    prose = lambda n: list(rng.choice(vocabulary, n))
+    items = [prose(n) for n in (24, 44, 60, 84) for _ in range(10)]
+    texts = [" ".join(prose(20) + item[:round(len(item) * part)] + prose(90)) for item in items for part in (0.7, 0.8, 0.9)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    sets = [shingles(" ".join(item)) for item in items]
+    expected = {(d, i) for d, t in enumerate(map(shingles, texts)) for i, s in enumerate(sets) if len(s & t) >= 0.75 * len(s)}
+    assert len(expected) >= 60
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(make_docs(texts), benchmark).collect()} == expected
+
+
 def test_search_finds_all_within_radius(spark):
     rng = np.random.default_rng(1)
     items = [int(x) for x in rng.integers(-2**63, 2**63, 5)]
