@@ -1,7 +1,8 @@
 """Keyed surrogates for personal data: the same entity gets the same stand-in everywhere.
 
 All steps are DataFrame operations. Detected are e-mail addresses, telephone numbers, card
-and social security numbers, IP addresses, and names after a form of address. A stand-in is
+and social security numbers, IP addresses, and names after a form of address or title, with
+every other mention of these names in the same text. Single initials stay. A stand-in is
 drawn character by character from a keyed hash and keeps the shape of what it replaces:
 digits stay digits, letters stay letters of their script (Latin, Cyrillic or Greek; others become
 Latin) and case, and the layout of a number stays. Names take an ending that fits the gender of the form of address. Mail domains end in
@@ -23,25 +24,29 @@ from pyspark.sql import functions as F
 from spindle.llm.common import documents, keep
 
 KEY = "corpus"
-FEMALE, MALE = "Mrs|Ms|Miss|Frau|Mme|Señora|Sra|Госпожа", "Mr|Herr|Monsieur|Señor|Sr|Господин"
-NAME = r"\p{Lu}[\p{L}'’-]+"
+FEMALE = "Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Mme|Madame|Mlle|Señora|Sra|Doña|Госпожа"
+MALE = "Mr|Mister|Sir|Lord|Herrn?|Monsieur|Señor|Sr|Don|Господин"
+TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Doctor|Prof|Professor|Professeur|Profesora?|Doctora?|Dra|Rev|Доктор|Профессор)(?!\p{{L}})"
+NAME = rf"(?!{TITLE})\p{{Lu}}(?:\p{{L}}|['’-](?!s(?!\p{{L}}))(?=\p{{L}}))+"
+# titles, initials and particles, then a name; more of these may follow
+PART = rf"(?:\p{{Lu}}\. ?|(?:van|von|der|den|de|del|della|di|da|du|la|le|zu|bin|al) )*+{NAME}"
+PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{TITLE}\.? )+{PART}(?: {PART})*"
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "card": r"(?<![\p{N}.-])\d{4}(?:[ -]?\d{4}){3}(?![\p{N}-])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
     "social": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\p{N}.-])\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\p{N})|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\p{N})",
-    "name": rf"(?=\p{{Lu}})(?:(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {NAME}|(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'’-]{{1,30}} ){NAME})",
 }
 NUMBERS = "|".join(f"(?:{KINDS[k]})" for k in ("card", "ip", "social", "phone"))
 # a look at the next character spares most positions the longer patterns
-ENTITY = rf"{KINDS['email']}|(?=[+(\d])(?:{NUMBERS})|{KINDS['name']}"
+ENTITY = rf"{KINDS['email']}|(?=[+(\d])(?:{NUMBERS})"
 # letters by script: first small consonants, then small vowels, in turn
 SCRIPTS = {"a-zß-öø-ÿ": ("bcdfglmnprstvz", "aeiou"), "а-яё": ("бвгдзклмнпрст", "аеиоу"), "α-ωά-ώ": ("βγδζκλμνπρστ", "αεηιο")}
 
 
 def kind(match):
-    """Which of ``KINDS`` a detected text is."""
+    """Which of ``KINDS`` a detected text is, or a name."""
     out = F.when(match.contains("@"), "email").when(match.rlike(r"^\d+(\.\d+){3}$"), "ip").when(match.rlike(r"^\d{3}-\d{2}-\d{4}$"), "social")
     out = out.when(match.rlike(r"^\d[\d -]+$") & (F.length(F.regexp_replace(match, r"\D", "")) == 16), "card")
     return out.when(match.rlike(r"\d"), "phone").otherwise("name")
@@ -49,8 +54,20 @@ def kind(match):
 
 def normal(kind_, match):
     """What all mentions of one entity have in common."""
-    name = F.lower(F.regexp_extract(match, rf"({NAME})$", 1))
-    return (F.when(kind_ == "name", name).when(kind_.isin("email", "ip"), F.lower(match)).otherwise(F.regexp_replace(match, r"\D", "")))
+    return F.when(kind_.isin("name", "email", "ip"), F.lower(match)).otherwise(F.regexp_replace(match, r"\D", ""))
+
+
+def names_in(persons):
+    """The names in an array of ``PERSON`` matches."""
+    return F.array_distinct(F.flatten(F.transform(persons, lambda p: F.regexp_extract_all(p, F.lit(rf"(?<!\p{{L}})({NAME})"), 1))))
+
+
+def entity_pattern(names):
+    """``ENTITY`` and the given names, also in capitals, wherever they stand as words."""
+    written = F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n), F.initcap(F.lower(n)))))
+    # in falling order a name comes before its own beginning
+    any_name = F.array_join(F.sort_array(F.array_distinct(written), asc=False), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(rf"{ENTITY}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), any_name, F.lit(r")(?!\p{L})"))).otherwise(ENTITY)
 
 
 def draw(entity: str, seed: str, ending: str = "''") -> str:
@@ -92,10 +109,9 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# a number's stand-in takes the layout of the mention, a name's its capital letters and form of address
-RENDER = rf"""case when kind in ('email', 'ip') then surrogate
-    when kind = 'name' then concat(regexp_replace(found, '{NAME.replace(chr(92), chr(92) * 2).replace("'", chr(92) + "'")}$', ''),
-        if(regexp_extract(found, '(\\S+)$', 1) = upper(regexp_extract(found, '(\\S+)$', 1)), upper(surrogate), initcap(surrogate)))
+# a number's stand-in takes the layout of the mention, a name's its capital letters
+RENDER = r"""case when kind in ('email', 'ip') then surrogate
+    when kind = 'name' then if(found = upper(found), upper(surrogate), initcap(surrogate))
     else array_join(transform(split(found, ''), (c, i) -> if(c rlike '[0-9]',
         substr(surrogate, length(regexp_replace(substr(found, 1, i + 1), '[^0-9]', '')), 1), c)), '') end"""
 
@@ -103,19 +119,24 @@ RENDER = rf"""case when kind in ('email', 'ip') then surrogate
 def replace_entities(docs: DataFrame, key: str = KEY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_replaced and text with all detected entities replaced, for every row of ``docs``."""
     rows = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    rows = rows.withColumn("found", F.regexp_extract_all("text", F.lit(f"({ENTITY})"), 1))
+    rows = rows.withColumn("persons", F.regexp_extract_all("text", F.lit(f"({PERSON})"), 1))
+    rows = rows.withColumn("names", names_in(F.col("persons")))
+    rows = rows.withColumn("found", F.regexp_extract_all("text", F.concat(F.lit("("), entity_pattern(F.col("names")), F.lit(")")), 1))
     rows = keep(rows, "entities-found")
     some = rows.where(F.size("found") > 0).withColumn("text_hash", F.xxhash64("text"))
     # each mention once for each text; the same text has the same mentions whatever its id
     mentions = some.select("text_hash", F.explode_outer(F.array_distinct("found")).alias("found")).distinct()
     mentions = mentions.withColumn("kind", kind(F.col("found"))).withColumn("entity", normal(F.col("kind"), F.col("found")))
-    gender = F.when(F.col("found").rlike(rf"^(?:{FEMALE})\b"), "f").when(F.col("found").rlike(rf"^(?:{MALE})\b"), "m")
-    mentions = keep(mentions.withColumn("gender", F.when(F.col("kind") == "name", gender)), "mentions")
-    low, high = F.min("gender"), F.max("gender")
-    entities = keep(mentions.groupBy("kind", "entity").agg(F.when(low == high, low).alias("gender")), "entities")
+    mentions = keep(mentions, "mentions")
+    # the name next to the form of address tells the gender
+    gender = F.when(F.col("person").rlike(rf"^(?:{FEMALE})(?!\p{{L}})"), "f").when(F.col("person").rlike(rf"^(?:{MALE})(?!\p{{L}})"), "m")
+    persons = some.select(F.explode("persons").alias("person")).distinct()
+    genders = persons.select(F.lower(names_in(F.array("person"))[0]).alias("entity"), gender.alias("gender")).groupBy("entity")
+    genders = genders.agg(F.when(F.min("gender") == F.max("gender"), F.min("gender")).alias("gender")).withColumn("kind", F.lit("name"))
+    entities = keep(mentions.select("kind", "entity").distinct().join(genders, ["kind", "entity"], "left"), "entities")
     named = mentions.join(surrogates(entities, key), ["kind", "entity"]).withColumn("standin", F.expr(RENDER))
     maps = named.groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("found", "standin"))).alias("standins"))
-    pieces = F.split("text", ENTITY, -1)
+    pieces = F.split("text", entity_pattern(F.col("names")), -1)
     text = F.expr("array_join(transform(pieces, (p, i) -> concat(p, coalesce(standins[get(found, i)], ''))), '')")
     changed = (some.join(maps, "text_hash").withColumn("pieces", pieces)
                .select("doc_id", F.size("found").alias("n_replaced"), text.alias("text")))

@@ -27,6 +27,19 @@ def test_shape_coreference_and_distinctness(make_docs):
     assert other[0] != a and other[5] == texts[5]
 
 
+def test_every_mention_of_a_name(make_docs):
+    texts = ["Mrs Jane Smith called. Smith said JANE was Smith's name; Smithers stayed.", "Mr John Paul Smith", "Mr J. Smith and Dr. Okafor",
+             "Prof. Dr. Anna Keller-Braun, or Keller-Braun", "Smith alone"]
+    rows = {r.doc_id: r.text for r in replace_entities(make_docs(texts)).collect()}
+    first = re.fullmatch(r"Mrs (\w+) (\w+) called\. (\w+) said (\w+) was (\w+)'s name; Smithers stayed\.", rows[0])
+    assert first[2] == first[3] == first[5] != "Smith" and first[4] == first[1].upper() != "JANE"
+    assert re.fullmatch(rf"Mr \w+ \w+ {first[2]}", rows[1]) and not re.search("John|Paul", rows[1])
+    assert re.fullmatch(rf"Mr J\. {first[2]} and Dr\. \w+", rows[2]) and "Okafor" not in rows[2]
+    last = re.fullmatch(r"Prof\. Dr\. \w+ ([\w-]+), or ([\w-]+)", rows[3])
+    assert last[1] == last[2] != "Keller-Braun" and "Anna" not in rows[3]
+    assert rows[4] == texts[4]
+
+
 def test_crowded_shapes_stay_distinct(spark):
     entities = [("name", f"{a}{b}", None) for a in "bcdfg" for b in "aeiou"] + [("social", str(i), None) for i in range(4)]
     rows = surrogates(spark.createDataFrame(entities, "kind string, entity string, gender string")).collect()
