@@ -60,15 +60,13 @@ def text_counts(text: str) -> tuple[int, ...]:
 
 
 def shares(counts: pd.DataFrame) -> np.ndarray:
-    """What the forest looks at: how far a text exceeds what ordinary prose has of each kind.
-
-    Ordinary texts are alike there whatever their length, so odd ones stand alone.
-    """
-    words = counts.n_words + 10
-    upper = counts.n_upper / (counts.n_upper + counts.n_lower + 50)
-    columns = [counts.n_marks / words - 0.1, counts.n_bars / words - 0.05, upper - 0.15, counts.n_exclaims / words - 0.1,
-               counts.n_repeat_words / words - 0.3]
-    return np.clip(np.column_stack(columns).astype(float), 0.0, 1.0)
+    """What the forest looks at: all counts, put in relation to the length of the text."""
+    words = counts.n_words.clip(lower=1)
+    # the vocabulary grows more slowly than the text, about as a power of its length
+    variety = np.log(counts.n_distinct_words + 1) / np.log(words + 1)
+    upper = counts.n_upper / (counts.n_upper + counts.n_lower + 1)
+    others = [counts[c] / words for c in ("n_marks", "n_bars", "n_exclaims", "n_repeat_words", "word_chars", "n_dup_lines", "n_symbols")]
+    return np.column_stack([upper, variety, *others]).astype(float)
 
 
 def mean_path(n: int) -> float:

@@ -49,6 +49,18 @@ def test_labelled_texts(spark, sf001):
     assert set(kept.doc_id) == set(report[report.kept].doc_id) and list(kept.columns) == docs.columns
 
 
+def test_texts_odd_in_one_way_only(spark, sf001):
+    # Made-up texts: hexadecimal words, run-together words, few different words, repeated lines.
+    rng = np.random.default_rng(0)
+    words = lambda n, letters, size: ["".join(rng.choice(list(letters), size)) for _ in range(n)]
+    few = words(12, "abcdefghij", 5)
+    lines = [" ".join(words(8, "abcdefghij", 5)) + "\nread more" for _ in range(40)]
+    odd = [" ".join(words(200, "0123456789abcdef", 32)), " ".join(words(200, "abcdefghij", 25)), " ".join(rng.choice(few, 300)), "\n".join(lines)]
+    model = fit(counted(spark.read.parquet(f"{sf001}/documents.parquet")), spark.read.parquet(f"{sf001}/labels.parquet"))
+    failed, _, kept = model.judge(pd.DataFrame([text_counts(t) for t in odd], columns=list(COUNTS)))
+    assert not failed.any() and not kept.any()
+
+
 def test_odd_rows_and_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     docs = make_docs(ODD_TEXTS)
