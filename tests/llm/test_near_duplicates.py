@@ -87,3 +87,11 @@ def test_one_of_each_group_stays(make_docs):
 def test_boundary_follows_list_lengths():
     sizes = {n: 100 for n in range(1, 96)}
     assert light_boundary(sizes, 1.0) < light_boundary(sizes, 20.0)
+
+
+def test_ids_near_the_largest(make_docs):
+    rng = np.random.default_rng(9)
+    text = " ".join(f"w{i}" for i in rng.integers(0, 99, 40))
+    first = (1 << 62) + 5
+    got = {r[0]: r[2] for r in near_duplicate_groups(make_docs([text + " x", text, text + " y", text + " z", "other"], first)).collect()}
+    assert got == {first: first, first + 1: first, first + 2: first, first + 3: first, first + 4: first + 4}
