@@ -28,6 +28,9 @@ from spindle.llm.word_table import WordTable, groups, ragged
 VOCABULARY = "byte_bpe_50k.json"
 SHORT = 100
 NONE = 1 << 60
+# Words and pieces whose ids a worker remembers: some tens of megabytes, as workers live on
+# through later steps of a job.
+KNOWN_WORDS, KNOWN_PIECES = 250_000, 100_000
 SPACE = r"\p{White_Space}"
 # The public split pattern of this vocabulary.
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
@@ -70,7 +73,7 @@ class BytePairs:
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pieces: dict[str, list[int]] = {}
-        self.words = WordTable(self._encode_words, 1_000_000)
+        self.words = WordTable(self._encode_words, KNOWN_WORDS)
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of one piece."""
@@ -117,7 +120,7 @@ class BytePairs:
         if ids is None:
             ids = self.merge(piece.encode())
             if len(piece) < SHORT:
-                if len(self.pieces) >= 500_000:
+                if len(self.pieces) >= KNOWN_PIECES:
                     self.pieces.clear()
                 self.pieces[piece] = ids
         return ids
