@@ -48,7 +48,6 @@ REPORTED = {(0, REPORT): 1, (1, INSULT): 2, (1, THREAT): 2}
 MACHINES = (HARM, AIMED, NEGATED, REPORTED)
 KINDS = ("insult", "aimed insult", "softened insult", "threat", "aimed threat", "softened threat")
 BUILT_IN = np.array([-4.0, 4.0, 5.0, 1.0, 2.0, 5.0, 1.0])
-MOST = 3  # clauses of a kind beyond this add nothing
 CLAUSE = re.compile(r"[.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -81,6 +80,11 @@ def clause_kind(kinds: list[int]) -> int | None:
     return 3 * (harm - 1) + (2 if negated == 4 or reported == 2 else aimed)
 
 
+def counted(clauses: np.ndarray) -> np.ndarray:
+    """What a number of clauses of one kind counts for: 0, 1, 1.6, 2 and so on, each further one a little less."""
+    return np.log1p(clauses) / np.log(2)
+
+
 @dataclass
 class Grammar:
     learnt: list[str] = field(default_factory=list)
@@ -104,7 +108,7 @@ class Grammar:
         return found
 
     def score(self, clauses: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.weights[0] + np.minimum(clauses, MOST) @ self.weights[1:])))
+        return 1 / (1 + np.exp(-(self.weights[0] + counted(clauses) @ self.weights[1:])))
 
 
 def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -182,15 +186,15 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Grammar:
     left = [(frozenset(r.words), r.toxic) for r in texts if known_words.isdisjoint(r.words)]
     grammar = Grammar(explaining_words(left, least))
     table = train.select("toxic", clause_counts(grammar)("text").alias("c")).groupBy("toxic", "c").count().toPandas()
-    x = np.minimum(np.array(table.c.tolist(), float), MOST)
+    x = counted(np.array(table.c.tolist(), float))
     repeat = table["count"].to_numpy()
     grammar.weights = logistic_weights(np.repeat(x, repeat, axis=0), np.repeat(table.toxic.to_numpy(float), repeat))
     return grammar
 
 
 def clause_counts(grammar: Grammar):
-    """Column function: a text's clauses by kind, counted up to ``MOST`` each."""
-    return F.pandas_udf(lambda texts: pd.Series([[min(c, MOST) for c in grammar.clauses(t or "")] for t in texts]), "array<int>")
+    """Column function: a text's clauses by kind."""
+    return F.pandas_udf(lambda texts: pd.Series([grammar.clauses(t or "") for t in texts]), "array<int>")
 
 
 def scored(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
