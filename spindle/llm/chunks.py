@@ -67,7 +67,7 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.firsts = np.searchsorted(self.starts, np.concatenate([[0], np.cumsum(sizes)]))
         self.text = np.repeat(np.arange(len(sizes)), np.diff(self.firsts))
-        self.hashes = np.empty(len(self.starts), np.uint64)
+        self.hashes, self.sums = np.empty(len(self.starts), np.uint64), None
         blocks = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.data) + BLOCK_BYTES, BLOCK_BYTES)))
         for i, j in zip(blocks[:-1].tolist(), blocks[1:].tolist()):
             at = self.starts[i]
@@ -80,8 +80,10 @@ class Words:
         if n < size:
             return np.empty(0, np.uint64)
         power, inverse = powers(n + 1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * power[:n], dtype=np.uint64)])
-        return mix((sums[size:] - sums[:-size]) * inverse[:n - size + 1] + np.uint64(size))
+        if self.sums is None:
+            self.sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(self.hashes * power[:n], out=self.sums[1:])
+        return mix((self.sums[size:] - self.sums[:-size]) * inverse[:n - size + 1] + np.uint64(size))
 
 
 def pack_numbers(values: np.ndarray) -> bytes:

@@ -36,7 +36,7 @@ SCALE = 2_000_000
 FIRST = 2000
 SAMPLED = 4  # one text in so many is in the sample
 RANGE_BYTES = 16 << 20  # bytes of text for each range of hashes, which bounds a merge's memory
-FILTER_WORDS = 1 << 21  # 64-bit words at most
+FILTER_WORDS = 1 << 19  # 64-bit words at most
 GROUP_ROWS = 50_000
 
 STOPS = np.zeros(256, bool)
@@ -53,10 +53,11 @@ class Phrases(Words):
         super().__init__(row, BETWEEN, LOWER)
         self.languages = row["labels"]
         seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.languages], np.uint64)
+        self.hashes = mix(self.hashes ^ seeds[self.text])
         piece = np.cumsum(STOPS[self.data], dtype=np.uint32)[self.starts]
         self.hashes_of, self.whole = {}, {}
         for n in range(1, min(longest, len(piece)) + 1):
-            self.hashes_of[n] = mix(self.runs(n) ^ seeds[self.text[:len(piece) - n + 1]])
+            self.hashes_of[n] = self.runs(n)
             self.whole[n] = piece[:len(piece) - n + 1] == piece[n - 1:]
 
     def spelled(self, at: int, n: int) -> str:
@@ -78,6 +79,12 @@ def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[word] >> (hashes & np.uint64(63)) & np.uint64(1) > 0
 
 
+def local_filter(hashes: np.ndarray, words: int = 1 << 14) -> np.ndarray:
+    out = np.zeros(words, np.uint64)
+    np.bitwise_or.at(out, (hashes >> np.uint64(6) & np.uint64(words - 1)).astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return out
+
+
 def beyond(phrases: Phrases, n: int, bits: np.ndarray) -> np.ndarray:
     """Which phrases of ``n`` words have only parts that ``bits`` holds."""
     if n == 1:
@@ -126,8 +133,8 @@ def frequent_phrases(chunks: DataFrame, longest: int = LONGEST, least: int = LEA
         texts = mix(np.arange(len(row["labels"]), dtype=np.uint64) + np.uint64(row["chunk"] + 1 << 20 & (1 << 63) - 1))
         return (texts % np.uint64(sampled) == 0)[phrases.text[:len(phrases.whole[n])]]
 
-    # a third of what a frequent phrase has in the sample on average will do, as few should be missed
-    proposed = keep(count_phrases(chunks, ranges, longest - 1, max(1, least // sampled // 3), in_sample), "proposed-phrases")
+    # half of what a frequent phrase has in the sample on average will do, so that few are missed
+    proposed = keep(count_phrases(chunks, ranges, longest - 1, max(1, least // sampled // 2), in_sample), "proposed-phrases")
     words = min(FILTER_WORDS, max(1 << 10, 1 << (proposed.count() // 4).bit_length()))
     before, now = None, bit_filter(proposed, words)
     found = []
@@ -162,9 +169,11 @@ def spell(chunks: DataFrame, frequent: DataFrame, longest: int = LONGEST) -> Dat
                 of = {n: h.view(np.int64) for n, h in phrases.hashes_of.items()}
                 counts = {p["hash"]: p["count"] for p in row["own"]}
                 wanted = np.fromiter(counts, np.int64)
-                for n in range(2, longest + 1):
-                    places = np.flatnonzero(phrases.whole[n] & np.isin(of[n], wanted)) if n in of else []
-                    for at in places[np.unique(of[n][places], return_index=True)[1]].tolist() if len(places) else []:
+                bits = local_filter(wanted.view(np.uint64))  # most phrases need no closer look
+                for n in range(2, len(of) + 1):
+                    places = np.flatnonzero(phrases.whole[n] & holds(bits, phrases.hashes_of[n]))
+                    places = places[np.isin(of[n][places], wanted)]
+                    for at in places[np.unique(of[n][places], return_index=True)[1]].tolist():
                         part = lambda i, k: int(of[k][at + i])
                         rows.append((part(0, n), phrases.languages[phrases.text[at]], phrases.spelled(at, n), counts[part(0, n)],
                                      [part(0, k) for k in range(1, n)], [part(k, n - k) for k in range(1, n)],
