@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.config import MONTAGE_CHANNELS, SAMPLE_RATE_HZ
-from spindle.functions.timeutil import floor_to, millis_between
+from spindle.functions.timeutil import floor_to
 
 NOMINAL_PER_SECOND = len(MONTAGE_CHANNELS) * SAMPLE_RATE_HZ
 SAMPLE_PERIOD_US = 1_000_000 / SAMPLE_RATE_HZ
@@ -92,42 +92,39 @@ def distinct_series_estimate(samples: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("subject_id", rsd).cast("bigint").alias("subjects"))
 
 
-def previous_distinct(df: DataFrame, keys: Sequence[str], ts: str, block_seconds: int = 60) -> DataFrame:
-    """Distinct values of ``ts`` per ``keys`` with the previous distinct value
-    (``prev``, NULL for the first), computed in time blocks."""
-    block_us = block_seconds * 1_000_000
-    vals = df.select(*keys, ts).where(F.col(ts).isNotNull()).distinct()
-    vals = vals.withColumn("_blk", F.floor(F.unix_micros(ts) / F.lit(block_us)))
-    w = Window.partitionBy(*keys, "_blk").orderBy(ts)
-    vals = vals.withColumn("prev", F.lag(ts).over(w))
-    last = vals.groupBy(*keys, "_blk").agg(F.max(ts).alias("_last"))
-    carry = last.select(*keys, "_blk", F.lag("_last").over(
-        Window.partitionBy(*keys).orderBy("_blk")).alias("_carry"))
-    firsts = (vals.where(F.col("prev").isNull()).drop("prev")
-              .join(carry, [*keys, "_blk"], "left")
-              .select(*keys, ts, F.col("_carry").alias("prev")))
-    rest = vals.where(F.col("prev").isNotNull()).select(*keys, ts, "prev")
-    return rest.unionByName(firsts)
+def time_gaps(df: DataFrame, keys: Sequence[str], ts: str, min_gap_us: int, block_seconds: int = 60) -> DataFrame:
+    """keys, gap_start and gap_end (µs) wherever the next value of ``ts`` per ``keys`` comes more than
+    ``min_gap_us`` after the one before.
+
+    Values are put in order within blocks of time; only each block's first and last one and its own
+    gaps go on to the step that compares neighbouring blocks.
+    """
+    us = F.unix_micros(ts)
+    block = F.floor(us / (block_seconds * 1_000_000)).alias("_block")
+    blocks = df.where(F.col(ts).isNotNull()).groupBy(*keys, block).agg(F.sort_array(F.collect_set(us)).alias("_times"))
+    between = lambda a, b: F.struct(a.alias("gap_start"), b.alias("gap_end"))
+    wide = lambda gap: gap["gap_end"] - gap["gap_start"] > min_gap_us
+    steps = F.zip_with(F.slice("_times", 1, F.size("_times") - 1), F.slice("_times", 2, F.size("_times")), between)
+    blocks = blocks.select(*keys, "_block", F.element_at("_times", 1).alias("_first"), F.element_at("_times", -1).alias("_last"),
+                           F.filter(steps, wide).alias("_gaps"))
+    before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block"))
+    across = F.filter(F.array(between(before, F.col("_first"))), lambda gap: F.coalesce(wide(gap), F.lit(False)))
+    return blocks.select(*keys, F.concat("_gaps", across).alias("_gaps")).select(*keys, F.inline("_gaps"))
 
 
 def sample_gaps(samples: DataFrame, min_gap_us: int = 8000) -> DataFrame:
     """Stretches of instrument time in which a series misses two or more samples."""
-    pairs = previous_distinct(samples.where(F.col("voltage").isNotNull()),
-                              ["subject_id", "channel"], "instr_time")
-    diff = F.unix_micros("instr_time") - F.unix_micros("prev")
-    return pairs.where(diff > F.lit(min_gap_us)).select(
-        "subject_id", "channel", F.col("prev").alias("gap_start"), F.col("instr_time").alias("gap_end"),
-        (F.round(diff / F.lit(SAMPLE_PERIOD_US)) - 1).cast("bigint").alias("missing"))
+    gaps = time_gaps(samples.where(F.col("voltage").isNotNull()), ["subject_id", "channel"], "instr_time", min_gap_us)
+    missing = F.round((F.col("gap_end") - F.col("gap_start")) / F.lit(SAMPLE_PERIOD_US)) - 1
+    return gaps.select("subject_id", "channel", F.timestamp_micros("gap_start").alias("gap_start"),
+                       F.timestamp_micros("gap_end").alias("gap_end"), missing.cast("bigint").alias("missing"))
 
 
 def ingest_gaps(samples: DataFrame, min_gap_ms: int = 1000) -> DataFrame:
     """Stretches in which a subject's stream delivered nothing for over a second."""
-    pairs = previous_distinct(samples, ["subject_id"], "ingest_time")
-    gap = millis_between(F.col("ingest_time"), F.col("prev"))
-    diff_us = F.unix_micros("ingest_time") - F.unix_micros("prev")
-    return pairs.where(diff_us > F.lit(min_gap_ms * 1000)).select(
-        "subject_id", F.col("prev").alias("gap_start"), F.col("ingest_time").alias("gap_end"),
-        gap.alias("gap_ms"))
+    gaps = time_gaps(samples, ["subject_id"], "ingest_time", min_gap_ms * 1000)
+    return gaps.select("subject_id", F.timestamp_micros("gap_start").alias("gap_start"), F.timestamp_micros("gap_end").alias("gap_end"),
+                       ((F.col("gap_end") - F.col("gap_start")) / 1000).cast("bigint").alias("gap_ms"))
 
 
 def seen_before(samples: DataFrame, block_bits: int = 20) -> DataFrame:

@@ -45,6 +45,16 @@ def make_session(master: str | None = None, app_name: str = "spindle",
     return spark
 
 
+def state_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session of the same application for one job with custom streaming state, which needs the
+    RocksDB store; ``partitions`` is how many parts the state is dealt into."""
+    session = spark.newSession()
+    for k, v in RECOMMENDED_CONF.items():
+        session.conf.set(k, v)
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -72,6 +82,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts, token]) if parts else f"{root}/{token}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so local helpers can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -8,6 +8,8 @@ it, and every record gets either a typed sample row or the first reason it fails
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,33 +21,29 @@ REJECT_REASONS = ("key_missing", "key_invalid", "subject_missing", "channel_miss
 
 _JSON_SPACE = " \t\r\n"
 # Put after a text while it is parsed: the parser stops after the first value, so this is
-# only seen if nothing but that value stood in the text.
+# the second and last element only if nothing but that value stood in the text.
 _END = "end of record"
 # Seconds from the years 1 to 9999, which timestamps can hold.
 _EARLIEST, _LATEST = -62_135_596_800, 253_402_300_799
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-
-
-def _is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is UTF-8 holding exactly one JSON object (``parsed`` is its
-    strict parse, NULL when the text is not JSON)."""
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    ok = (F.is_valid_utf8(text) & parsed.isNotNull()
-          & trimmed.startswith("{") & trimmed.endswith("}"))
-    return F.coalesce(ok, F.lit(False))
+_NUMBER = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
 def _parse_whole(data: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), data.cast("string"), F.lit(f',"{_END}"]')))
 
 
-def _only_value(parsed: Column) -> Column:
-    """The value of a text parsed by ``_parse_whole``, NULL if more stood in it."""
-    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END, F.try_variant_get(parsed, "$[0]", "variant"))
+def _is_json_object(data: Column, parsed: Column) -> Column:
+    """True when ``data`` is UTF-8 text of exactly one JSON object (``parsed`` by ``_parse_whole``)."""
+    text = data.cast("string")
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.coalesce(alone & F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{") & F.is_valid_utf8(text), F.lit(False))
 
 
-def _member_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _member(parsed: Column, name: str, kinds: tuple[str, ...], to: str) -> Column:
+    """The object's member ``name`` as type ``to``, NULL unless its JSON type is one of ``kinds``."""
+    path = f"$[0].{name}"
+    kind = F.substring_index(F.schema_of_variant(F.try_variant_get(parsed, path, "variant")), "(", 1)
+    return F.when(kind.isin(*kinds), F.try_variant_get(parsed, path, to))
 
 
 def _epoch_micros_to_timestamp(seconds: Column) -> Column:
@@ -54,54 +52,47 @@ def _epoch_micros_to_timestamp(seconds: Column) -> Column:
     return F.timestamp_seconds(cut)
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def _once(**fields: Column) -> Column:
+    """``fields`` as columns made by a one-row generator, which keeps the optimizer from copying their
+    expressions into every filter and column that uses them."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in fields.items()])))
+
+
+def parse_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every input row with its decoded fields and ``reason`` (NULL when accepted).
 
     ``raw`` has the message stream's columns: key, value (binary), partition,
-    offset and timestamp (the record time).
+    offset and timestamp (the record time). Columns named in ``keep`` are passed on.
     """
-    # The parse runs inside a one-row generator so that the optimizer cannot copy it
-    # into the filters that split accepted from rejected records: each text is
-    # parsed exactly once.
-    parsed = F.inline(F.array(F.struct(
-        _parse_whole(F.col("key")).alias("_ks"), _parse_whole(F.col("value")).alias("_vs"))))
-    df = raw.select("key", "value", "partition", "offset",
-                    F.col("timestamp").alias("ingest_time"), parsed)
-    df = df.select("*", _only_value(F.col("_ks")).alias("_k"), _only_value(F.col("_vs")).alias("_v")).drop("_ks", "_vs")
-    df = df.select("*",
-                   _is_json_object(F.col("key").cast("string"), F.col("_k")).alias("_key_ok"),
-                   _is_json_object(F.col("value").cast("string"), F.col("_v")).alias("_value_ok"))
-    subject_ok = F.coalesce(_member_type(F.col("_k"), "subject") == "STRING", F.lit(False))
-    channel_ok = F.coalesce(_member_type(F.col("_k"), "ch") == "STRING", F.lit(False))
-    seconds = F.try_variant_get(F.col("_v"), "$.timestamp", "decimal(38,18)")
-    seconds = F.when(seconds.between(_EARLIEST, _LATEST), seconds)
-    time_ok = F.coalesce(_member_type(F.col("_v"), "timestamp").rlike(_NUMERIC) & seconds.isNotNull(), F.lit(False))
-    v_numeric = F.coalesce(_member_type(F.col("_v"), "v").rlike(_NUMERIC), F.lit(False))
+    given = ["key", "value", "partition", "offset", "ingest_time", *keep]
+    key, value = F.col("_key"), F.col("_value")
+    df = raw.select("key", "value", "partition", "offset", F.col("timestamp").alias("ingest_time"), *keep,
+                    _once(_key=_parse_whole(F.col("key")), _value=_parse_whole(F.col("value"))))
+    df = df.select(*given, _once(
+        _key_ok=_is_json_object(F.col("key"), key), subject_id=_member(key, "subject", ("STRING",), "string"),
+        channel=_member(key, "ch", ("STRING",), "string"), _value_ok=_is_json_object(F.col("value"), value),
+        _seconds=_member(value, "timestamp", _NUMBER, "decimal(38,18)"), voltage=_member(value, "v", _NUMBER, "double").cast("float")))
+    time_ok = F.coalesce(F.col("_seconds").between(_EARLIEST, _LATEST), F.lit(False))
     reason = (F.when(F.col("key").isNull(), "key_missing")
               .when(~F.col("_key_ok"), "key_invalid")
-              .when(~subject_ok, "subject_missing")
-              .when(~channel_ok, "channel_missing")
+              .when(F.col("subject_id").isNull(), "subject_missing")
+              .when(F.col("channel").isNull(), "channel_missing")
               .when(F.col("value").isNull(), "value_missing")
               .when(~F.col("_value_ok"), "value_invalid")
               .when(~time_ok, "time_missing"))
-    return df.select(
-        "key", "value", "partition", "offset", "ingest_time",
-        F.try_variant_get(F.col("_k"), "$.subject", "string").alias("subject_id"),
-        F.try_variant_get(F.col("_k"), "$.ch", "string").alias("channel"),
-        _epoch_micros_to_timestamp(seconds).alias("instr_time"),
-        F.when(v_numeric, F.try_variant_get(F.col("_v"), "$.v", "double")).cast("float").alias("voltage"),
-        reason.alias("reason"))
+    return df.select(*given, "subject_id", "channel", F.when(time_ok, _epoch_micros_to_timestamp(F.col("_seconds"))).alias("instr_time"),
+                     "voltage", reason.alias("reason"))
 
 
-def decode_messages(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def decode_messages(raw: DataFrame, distinct: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Accepted records as samples: ingest_time, subject_id, channel, instr_time,
-    voltage, partition, offset.
+    voltage, partition, offset, and the columns named in ``keep``.
 
     With ``distinct`` a record stored more than once (same partition and offset) gives
     one row. Jobs that group samples anyway pass ``distinct=False`` and remove the
     copies inside their own grouping, which saves a shuffle.
     """
-    df = parse_messages(raw).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
+    df = parse_messages(raw, keep).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS, *keep)
     return df.dropDuplicates(["partition", "offset"]) if distinct else df
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("eeg_messages", "edf_files", "frame_files", "tape_registry",
+TABLES = ("eeg_messages", "ward_messages", "edf_files", "frame_files", "tape_registry",
           "indicator_history", "montage_channels")
 
 
@@ -17,6 +17,10 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "eeg_messages")
 
 
+def ward_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "ward_messages")
+
+
 def edf_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "edf_files")
 

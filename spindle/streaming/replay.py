@@ -2,43 +2,71 @@
 
 Records arrive per stream partition in offset order. A record's arrival time is
 taken as the greatest record time seen so far in its partition, and the archive
-is cut into consecutive arrival slices. Each slice is landed in the stream's
-source folder and processed before the next one lands, so watermarks, late
-records and restarts behave as they would have live.
+is cut into slices of a few seconds of arrival, as the live job's micro-batches are.
+Each slice is landed in the stream's source folder and processed before the next one
+lands, so watermarks, late records and restarts behave as they would have live.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
+from pyspark.sql.window import Window
 
+from spindle.config import DEFAULT, ScoringConfig
 from spindle.operators.monitoring import seen_before
-from spindle.session import checkpoint_root
+from spindle.session import checkpoint_root, path_exists
+
+MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def arrival_slices(raw: DataFrame, slices: int) -> DataFrame:
-    """Raw messages with ``slice`` in 0..slices-1 by arrival time (equal-width)."""
+def arrival_slices(raw: DataFrame, seconds: int = DEFAULT.trigger_seconds, most: int | None = None,
+                   cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Distinct raw messages with ``slice``, counted from 0 in order of arrival.
+
+    With ``most``, time is cut before and after those stretches only in which most late records
+    arrive, into about that many slices; the others are joined to longer ones.
+    """
     keyed = seen_before(raw.withColumn("ingest_time", F.col("timestamp")))
-    arrival = F.unix_micros(F.greatest(F.col("seen"), F.col("ingest_time")))
-    keyed = keyed.withColumn("_arr", F.coalesce(arrival, F.unix_micros("ingest_time")))
-    bounds = keyed.agg(F.min("_arr").alias("lo"), F.max("_arr").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = max(1, (hi - lo + slices) // slices) if lo is not None else 1
-    return keyed.withColumn("slice", F.least(F.lit(slices - 1), ((F.col("_arr") - F.lit(lo or 0)) / F.lit(width)).cast("int")))
+    arrival = F.unix_micros(F.greatest("seen", "ingest_time"))
+    keyed = keyed.withColumn("block", F.floor(arrival / (seconds * 1_000_000)))
+    late = F.unix_micros("seen") - F.unix_micros("ingest_time") > cfg.watermark_seconds * 1_000_000
+    # one row for every few seconds of the archive
+    blocks = keyed.groupBy("block").agg(F.count_if(late).alias("late"))
+    in_order = Window.orderBy("block")
+    if most:
+        chosen = F.coalesce(F.row_number().over(Window.orderBy(F.desc("late"), "block")) <= most // 2, F.lit(False)) & (F.col("late") > 0)
+        blocks = blocks.withColumn("chosen", chosen)
+        cut = F.col("chosen") | F.coalesce(F.lag("chosen").over(in_order), F.lit(False))
+        blocks = blocks.withColumn("cut", cut.cast("int")).withColumn("slice", F.sum("cut").over(in_order))
+    else:
+        blocks = blocks.withColumn("slice", F.row_number().over(in_order) - 1)
+    return keyed.join(F.broadcast(blocks.select("block", F.col("slice").cast("int").alias("slice"))), "block").drop("block")
 
 
 def land_slice(sliced: DataFrame, k: int, source: str) -> None:
-    """Write arrival slice ``k`` (message columns only) into the source folder."""
-    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-    (sliced.where(F.col("slice") == k).select(*cols)
-     .write.mode("overwrite").parquet(f"{source}/slice={k:06d}"))
+    """Write arrival slice ``k`` (message columns only) into the source folder, unless an earlier run did."""
+    path = f"{source}/slice={k:06d}"
+    if not path_exists(sliced.sparkSession, f"{path}/_SUCCESS"):
+        sliced.where(F.col("slice") == k).select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(path)
 
 
-def replay(spark: SparkSession, raw: DataFrame, source: str, slices: int, run_query) -> None:
-    """Land the archive slice by slice, calling ``run_query()`` (which processes
-    everything available and stops) after each slice."""
-    checkpoint_root(spark)
-    sliced = arrival_slices(raw, slices).checkpoint(eager=True)
-    for k in range(slices):
+def replay(sliced: DataFrame, source: str, start: Callable[[], StreamingQuery]) -> None:
+    """Land the slices of ``sliced``, a kept table, one by one; the query that ``start()`` begins once
+    the first is there has finished with each, and with what it closes, before the next one lands."""
+    query = None
+    for k in [r.slice for r in sliced.select("slice").distinct().orderBy("slice").collect()]:
         land_slice(sliced, k, source)
-        run_query()
+        query = query or start()
+        query.processAllAvailable()
+    if query:
+        query.stop()
+
+
+def kept_slices(spark: SparkSession, sliced: DataFrame) -> DataFrame:
+    """``sliced`` written once below the shared checkpoint folder."""
+    checkpoint_root(spark)
+    return sliced.checkpoint(eager=True)
