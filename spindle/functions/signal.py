@@ -81,7 +81,27 @@ def surrogate(d: np.ndarray, u: np.ndarray, mode: str = "half") -> np.ndarray:
     raise ValueError(f"unknown surrogate mode {mode!r}")
 
 
-ENTROPY_CELLS = 1 << 22  # distances held at a time
+def surrogates(d: np.ndarray, subject: str, channel: str, window_end_us: int, count: int) -> np.ndarray:
+    """``count`` surrogates of ``d`` in mode "half", one per row, drawn with the seeds 1, 2 and so on; the
+    spectrum is taken once and inverted for all of them together."""
+    X = np.fft.rfft(np.asarray(d, dtype=np.float64))
+    u = np.stack([phase_draws(seed, subject, channel, window_end_us, X.shape[0]) for seed in range(1, count + 1)])
+    return np.fft.irfft(X * np.exp(1j * np.pi * u), n=2 * (X.shape[0] - 1), axis=1)
+
+
+def significance(x: np.ndarray, subject: str, channel: str, window_end_us: int, count: int = 19,
+                 order: int = 2, r_factor: float = 0.2) -> tuple[float, float, float]:
+    """Entropy of the detail band of ``x``, and the least and mean entropy of ``count`` surrogates of it.
+    A constant window has 0 everywhere, as for ``indicator``."""
+    x = np.asarray(x, dtype=np.float64)
+    if np.ptp(x) == 0.0:
+        return 0.0, 0.0, 0.0
+    d = wavelet_detail(x)
+    drawn = [approximate_entropy(s, order, r_factor) for s in surrogates(d, subject, channel, window_end_us, count)]
+    return approximate_entropy(d, order, r_factor), min(drawn), float(np.mean(drawn))
+
+
+ENTROPY_CELLS = 1 << 16  # distances held at a time; they stay in the processor's cache
 
 
 def approximate_entropy(z: np.ndarray, order: int = 2, r_factor: float = 0.2,

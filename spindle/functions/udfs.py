@@ -99,6 +99,20 @@ def indicator_udf(seed: int = 42, mode: str = "half", order: int = 2, r_factor:
     return _indicator
 
 
+_SIGNIFICANCE = StructType([StructField(n, DoubleType()) for n in ("apen_detail", "surrogate_min", "surrogate_mean")])
+
+
+def significance_udf(count: int = 19, order: int = 2, r_factor: float = 0.2):
+    """UDF (series, subject, channel, window_end_us) -> entropies of the detail band and of ``count`` surrogates."""
+
+    @pandas_udf(_SIGNIFICANCE)
+    def _significance(series: pd.Series, subject: pd.Series, channel: pd.Series, end_us: pd.Series) -> pd.DataFrame:
+        rows = [signal.significance(np.asarray(x), s, c, int(e), count, order, r_factor) for x, s, c, e in zip(series, subject, channel, end_us)]
+        return pd.DataFrame(rows, columns=_SIGNIFICANCE.names, dtype="float64")
+
+    return _significance
+
+
 def score_column(series: Column, subject: Column, channel: Column, end_us: Column,
                  seed: int = 42, mode: str = "half", order: int = 2,
                  r_factor: float = 0.2) -> Column:

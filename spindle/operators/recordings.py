@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from spindle.config import MONTAGE_CHANNELS, SAMPLE_RATE_HZ, TAPE_LAYOUTS, channel_column
 from spindle.functions import text
+from spindle.operators.quantiles import exact_quantiles
 from spindle.sources import edf, frames
 
 TAPE_TYPES = tuple(TAPE_LAYOUTS)
@@ -199,3 +200,27 @@ def replay_messages(lines: DataFrame, starts: DataFrame, names: Sequence[str] =
         F.concat(F.lit('{"timestamp": '), text.micros_seconds_text(instr_us),
                  F.lit(', "v": '), text.fixed6_decimal(volt), F.lit("}")).alias("value"),
         F.timestamp_micros(instr_us).alias("instr_time"))
+
+
+# --------------------------------------------------------------------------- channel quality
+
+ROBUST_SD = 0.7413  # interquartile range to standard deviation, for normal noise
+
+
+def bad_channels(samples: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Flat or abnormally noisy channels of each recording.
+
+    ``samples`` has format, recording_id, channel and voltage. A channel's spread is compared with
+    those of the recording's other channels, all by quartiles, so single artefacts don't count.
+    """
+    recording = ["format", "recording_id"]
+    keys = [*recording, "channel"]
+    channels = exact_quantiles(samples, keys, "voltage", [0.25, 0.75])
+    channels = channels.select(*keys, F.col("n").alias("samples"), (ROBUST_SD * (F.col("quantiles")[1] - F.col("quantiles")[0])).alias("spread"))
+    # a recording has a few dozen channels
+    own = channels.groupBy(*recording).agg(F.percentile("spread", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+    unit = ROBUST_SD * (F.col("q")[2] - F.col("q")[0])
+    deviation = F.when(unit != 0, (F.col("spread") - F.col("q")[1]) / unit)
+    bad = F.col("spread").isNull() | (F.col("spread") == 0) | (F.abs("deviation") > limit)
+    return (channels.join(own, recording).withColumn("deviation", deviation)
+            .select(*keys, "samples", "spread", "deviation", F.coalesce(bad, F.lit(False)).alias("is_bad")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spindle.config import DEFAULT, ScoringConfig
 from spindle.functions import udfs
@@ -104,3 +105,34 @@ def score_samples(samples: DataFrame, time_col: str = "ingest_time", cfg: Scorin
                   mode: str | None = None) -> DataFrame:
     """Samples to result rows: window on ``time_col``, gate, order and score."""
     return score_windows(sliding_windows(samples, time_col, cfg, tie_cols, dedup_cols), cfg, mode)
+
+
+def surrogate_significance(windows: DataFrame, surrogates: int = 19, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Whether each full window's signal is more regular than all of its surrogates; with 19 of them
+    that is a one-sided test at the 5 % level."""
+    test = udfs.significance_udf(surrogates, cfg.apen_order, cfg.r_factor)
+    full = windows.where(gate(F.col("num_datapoints"), cfg))
+    found = full.select("subject_id", "channel", "window_end", test(
+        ordered_voltages(F.col("points")), "subject_id", "channel", F.unix_micros("window_end")).alias("e"))
+    return found.select("subject_id", "channel", "window_end", "e.*", (F.col("e.surrogate_mean") - F.col("e.apen_detail")).alias("mean_indicator"),
+                        (F.col("e.apen_detail") < F.col("e.surrogate_min")).alias("significant"))
+
+
+def score_drift(live: DataFrame, rescored: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """How far results on record time (``live``) differ from those on instrument time (``rescored``).
+
+    A live result is compared with the rescored one whose window ends at the slide nearest to the live
+    one's latest instrument time, so clocks that are off don't matter. Both sets meet in one
+    grouping by series and window end; none is computed twice.
+    """
+    slide = cfg.slide_seconds * 1_000_000
+    score = F.col("abnormality_indicator").cast("double")
+    nearest = F.floor((F.unix_micros("instr_time") + slide // 2) / slide)
+    none = F.lit(None).cast("double")
+    both = (live.select("subject_id", "channel", nearest.alias("end"), score.alias("live"), none.alias("rescored"))
+            .union(rescored.select("subject_id", "channel", F.floor(F.unix_micros("ingest_time") / slide), none, score)))
+    partner = F.max("rescored").over(Window.partitionBy("subject_id", "channel", "end"))
+    difference = F.col("live") - F.col("partner")
+    return both.withColumn("partner", partner).groupBy("subject_id", "channel").agg(
+        F.count("live").alias("live_scored"), F.count("rescored").alias("rescored"), F.count(difference).alias("pairs"),
+        F.avg(difference).alias("mean_diff"), F.max(F.abs(difference)).alias("max_abs_diff"))

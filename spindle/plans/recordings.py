@@ -257,3 +257,11 @@ def recording_selection(spark: SparkSession, folder: str,
     return sel.select("path", "subject_id", "recording_id",
                       F.regexp_extract("recording_id", r"_([^_]*)$", 1).alias("tape"),
                       "format", F.row_number().over(w).cast("int").alias("sequence"))
+
+
+def bad_channel_report(spark: SparkSession, folder: str, limit: float = 5.0) -> DataFrame:
+    """Flat or abnormally noisy channels of all archived recordings, EDF and frame CSV."""
+    cols = ["recording_id", "channel", "voltage"]
+    edf_samples = montage_normalise(spark, folder, valid_only=True).select(F.lit("edf").alias("format"), *cols)
+    csv_samples = frames_to_samples(spark, folder).select(F.lit("csv").alias("format"), *cols)
+    return Rec.bad_channels(edf_samples.unionByName(csv_samples), limit)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spindle.config import DEFAULT, ScoringConfig
 from spindle.operators import scoring as S
 from spindle.operators.windows import sliding_windows
+from spindle.session import scratch_path
 from spindle.sources import messages as M
 from spindle.sources import tables
 
@@ -70,3 +71,17 @@ def sample_archive_rescoring(spark: SparkSession, folder: str, cfg: ScoringConfi
     """Rescore stored samples on instrument time, so delivery stalls leave no trace."""
     samples = archive if archive is not None else M.decode_messages(tables.messages(spark, folder))
     return S.score_windows(sliding_windows(samples, "instr_time", cfg), cfg)
+
+
+def surrogate_significance(spark: SparkSession, folder: str, surrogates: int = 19, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """Whether each full window of the ward monitors' signal is more regular than chance."""
+    samples = M.decode_messages(tables.ward_messages(spark, folder), distinct=False)
+    return S.surrogate_significance(sliding_windows(samples, cfg=cfg), surrogates, cfg)
+
+
+def window_score_drift(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """How far scores on record time differ from scores on instrument time, per series of the ward monitors."""
+    path = scratch_path(spark, "window-score-drift")
+    M.decode_messages(tables.ward_messages(spark, folder), distinct=False).write.parquet(path)
+    samples = spark.read.parquet(path)
+    return S.score_drift(S.score_samples(samples, cfg=cfg), S.score_samples(samples, "instr_time", cfg), cfg)

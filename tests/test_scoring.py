@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import signal_samples
@@ -72,3 +74,30 @@ def test_ordered_series_breaks_ties_by_offset(spark):
         F.timestamp_seconds(F.lit(1000)).alias("instr_time"), "voltage", F.lit(0).alias("partition"), "offset")
     out = S.ordered_series(sliding_windows(df)).collect()
     assert all(list(r.series) == [9.0, -2.0, 1.0] for r in out)
+
+
+def test_surrogate_significance(spark):
+    windows = sliding_windows(signal_samples(spark, subjects=1, channels=2, seconds=16))
+    rows = S.surrogate_significance(windows, surrogates=3).collect()
+    assert len(rows) == 2
+    full = {(r.channel, r.window_end): r for r in windows.where("num_datapoints >= 3687").collect()}
+    for r in rows:
+        x = np.array([p.v for p in sorted(full[r.channel, r.window_end].points)], float)
+        least = signal.approximate_entropy(signal.wavelet_detail(x))
+        end = int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        d = signal.wavelet_detail(x)
+        drawn = [signal.approximate_entropy(signal.surrogate(d, signal.phase_draws(i, r.subject_id, r.channel, end, len(d) // 2 + 1))) for i in (1, 2, 3)]
+        assert (r.apen_detail, r.surrogate_min, r.surrogate_mean) == pytest.approx((least, min(drawn), sum(drawn) / 3), abs=1e-9)
+        assert r.significant == (least < min(drawn)) and r.mean_indicator == pytest.approx(sum(drawn) / 3 - least, abs=1e-9)
+    assert signal.significance(np.full(4096, 2.5), "s", "c", 0) == (0.0, 0.0, 0.0)
+
+
+def test_score_drift_with_a_clock_an_hour_off(spark):
+    schema = "subject_id string, channel string, instr_time timestamp, ingest_time timestamp, abnormality_indicator float"
+    at = lambda s: dt.datetime(2026, 3, 10, 8, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    # the instrument is an hour behind; its windows end at the slide nearest to the latest instrument time
+    live = [("s", "c", at(15.9 - 3600), at(16), 0.5), ("s", "c", at(18 - 3600), at(20), 0.25), ("s", "c", at(30 - 3600), at(40), 0.5), ("s", "c", at(0), at(4), None)]
+    rescored = [("s", "c", None, at(16 - 3600), 0.25), ("s", "c", None, at(20 - 3600), 0.75), ("s", "c", None, at(24 - 3600), 0.5),
+                ("s", "c", None, at(32 - 3600), None), ("s", "d", None, at(0), None)]
+    rows = {r.channel: tuple(r)[2:] for r in S.score_drift(spark.createDataFrame(live, schema), spark.createDataFrame(rescored, schema)).collect()}
+    assert rows == {"c": (3, 3, 2, -0.125, 0.5), "d": (0, 0, 0, None, None)}

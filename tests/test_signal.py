@@ -106,3 +106,10 @@ def test_entropy_ignores_shift_and_scale(scale, shift):
     a = signal.approximate_entropy(z)
     b = signal.approximate_entropy(z * scale + shift)
     assert math.isclose(a, b, abs_tol=1e-9)
+
+
+def test_surrogates_together_equal_single_draws():
+    d = signal.wavelet_detail(np.random.default_rng(3).normal(size=900))
+    together = signal.surrogates(d, "s", "c", 5, 19)
+    for i, own in enumerate(together, 1):
+        assert np.allclose(own, signal.surrogate(d, signal.phase_draws(i, "s", "c", 5, len(d) // 2 + 1)), atol=1e-12)
