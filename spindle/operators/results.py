@@ -9,12 +9,15 @@ history bounds to 151,200 windows per series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.config import MONTAGE_CHANNELS, channel_column
-from spindle.functions.timeutil import floor_to, utc_date
+from spindle.functions.timeutil import MICROS_PER_DAY, floor_to, utc_date
 from spindle.operators.ranking import global_position
 
 RESULT_COLUMNS = ("instr_time", "ingest_time", "subject_id", "channel",
@@ -106,6 +109,42 @@ def subject_alert_episodes(results: DataFrame, threshold: float) -> DataFrame:
                       F.col("p.ch").alias("peak_channel"))
 
 
+def threshold_sweep(results: DataFrame, thresholds: Sequence[Decimal]) -> DataFrame:
+    """What each of ``thresholds`` would have caused: threshold, episodes, subjects with one, share of monitored
+    windows with an alert, and episodes per monitored day.
+
+    One pass answers all thresholds. Each subject's window counts by how many thresholds its greatest
+    score exceeds; it begins an episode at those that the window one slide before doesn't exceed.
+    ``results`` must be deduplicated.
+    """
+    levels = sorted(set(thresholds))
+    score = F.col("abnormality_indicator")
+    # compared as in ``is_alert``
+    above = F.size(F.filter(F.array(*[F.lit(float(t)) for t in levels]), lambda t: score.cast("double") > t))
+    windows = results.where(is_scored(score)).groupBy("subject_id", "ingest_time").agg(F.max(above).alias("above"))
+    # every row is one window and the one before the next, so both come from a single scan
+    window = lambda end, own, before: F.struct(end.alias("end"), own.cast("int").alias("own"), before.cast("int").alias("before"))
+    pairs = windows.select("subject_id", F.inline(F.array(
+        window(F.col("ingest_time"), F.col("above"), F.lit(None)),
+        window(F.timestamp_micros(F.unix_micros("ingest_time") + SLIDE_MICROS), F.lit(None), F.col("above")))))
+    pairs = pairs.groupBy("subject_id", "end").agg(F.max("own").alias("own"), F.coalesce(F.max("before"), F.lit(0)).alias("before")).where("own is not null")
+    # counts of windows by the two levels, and of subjects by the highest one: as many rows as levels squared
+    steps = pairs.groupBy("subject_id", "own", "before").agg(F.count("*").alias("n"))
+    top = steps.groupBy("subject_id").agg(F.max("own").alias("own")).groupBy("own").agg(F.count("*").alias("subjects"))
+    counts = steps.groupBy("own", "before").agg(F.sum("n").alias("n"), F.lit(0).cast("bigint").alias("subjects"))
+    counts = counts.union(top.select("own", F.lit(None).cast("int"), F.lit(0).cast("bigint"), "subjects"))
+    grid = results.sparkSession.createDataFrame(list(enumerate(levels)), "level int, threshold decimal(3,2)")
+    exceeds = F.coalesce(F.col("own") > F.col("level"), F.lit(False))
+    begins = exceeds & (F.col("before") <= F.col("level"))
+    sums = grid.join(F.broadcast(counts.groupBy().agg(F.collect_list(F.struct("own", "before", "n", "subjects")).alias("all"))))
+    sums = sums.select("level", "threshold", F.inline_outer("all")).groupBy("threshold").agg(
+        F.coalesce(F.sum(F.when(begins, F.col("n"))), F.lit(0)).alias("episodes"), F.coalesce(F.sum(F.when(exceeds, F.col("subjects"))), F.lit(0)).alias("subjects"),
+        F.coalesce(F.sum(F.when(exceeds, F.col("n"))), F.lit(0)).alias("alerts"), F.sum("n").alias("monitored"))
+    monitored = F.when(F.col("monitored") > 0, F.col("monitored"))
+    days = monitored * SLIDE_MICROS / MICROS_PER_DAY
+    return sums.select("threshold", "episodes", "subjects", (F.col("alerts") / monitored).alias("alert_share"), (F.col("episodes") / days).alias("episodes_per_day"))
+
+
 def subject_alert_counts(results: DataFrame, threshold: float) -> DataFrame:
     """Per subject and UTC day of the window end: results, scored, alerts, alerting
     channels and the first alert."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from spindle.sources import tables
 # channel and the last full week of history.
 DEFAULT_SUBJECT = "sbj-0000007"
 DEFAULT_CHANNEL = "CZ-PZ"
+SWEPT_THRESHOLDS = tuple(Decimal(i) / 100 for i in range(101))
 DEFAULT_RANGE = (datetime(2026, 3, 2, tzinfo=timezone.utc), datetime(2026, 3, 9, tzinfo=timezone.utc))
 
 
@@ -42,6 +45,11 @@ def subject_alert_episodes(spark: SparkSession, folder: str,
     return R.subject_alert_episodes(result_dedup(spark, folder), threshold)
 
 
+def alert_threshold_sweep(spark: SparkSession, folder: str, thresholds: Sequence[Decimal] = SWEPT_THRESHOLDS) -> DataFrame:
+    """How many notifications, subjects and how much alert time every candidate threshold would have caused."""
+    return R.threshold_sweep(result_dedup(spark, folder), thresholds)
+
+
 def subject_alert_counts(spark: SparkSession, folder: str,
                          threshold: float = DEFAULT_ALERT_THRESHOLD) -> DataFrame:
     return R.subject_alert_counts(result_dedup(spark, folder), threshold)
