@@ -109,6 +109,32 @@ def subject_alert_episodes(results: DataFrame, threshold: float) -> DataFrame:
                       F.col("p.ch").alias("peak_channel"))
 
 
+def episode_excerpts(samples: DataFrame, results: DataFrame, threshold: float, margin_seconds: int = 10,
+                     window_seconds: int = 16, block_seconds: int = 60) -> DataFrame:
+    """The signal of all of a subject's channels around each of its alert episodes: subject_id, first_end,
+    last_end, channel, instr_time, voltage and alerting (the channel has an alert in the episode).
+
+    Samples and episodes meet by subject and block of time, so neither a subject's whole signal nor all its
+    episodes are compared. Of samples equal in channel and instrument time the first counts.
+    """
+    alerts = threshold_alerts(results, threshold).select("subject_id", "ingest_time", "channel")
+    episodes = subject_alert_episodes(results, threshold).select("subject_id", "first_end", "last_end")
+    ends = episodes.select("*", F.explode(F.sequence("first_end", "last_end", F.expr(f"INTERVAL {SLIDE_MICROS // 1_000_000} SECONDS"))).alias("ingest_time"))
+    episodes = ends.join(alerts, ["subject_id", "ingest_time"]).groupBy("subject_id", "first_end", "last_end").agg(F.collect_set("channel").alias("alerting"))
+
+    block = block_seconds * 1_000_000
+    begin = F.unix_micros("first_end") - (window_seconds + margin_seconds) * 1_000_000
+    end = F.unix_micros("last_end") + margin_seconds * 1_000_000
+    spans = episodes.select("*", begin.alias("begin"), end.alias("end"), F.explode(F.sequence(F.floor(begin / block), F.floor(end / block))).alias("block"))
+    time = F.unix_micros("ingest_time")
+    near = (samples.where(F.col("voltage").isNotNull()).withColumn("block", F.floor(time / block)).join(spans, ["subject_id", "block"])
+            .where((time >= F.col("begin")) & (time < F.col("end"))))
+    first = F.min(F.struct("partition", "offset", "voltage")).alias("first")
+    found = near.groupBy("subject_id", "first_end", "last_end", "channel", "instr_time").agg(first, F.first("alerting").alias("alerting"))
+    return found.select("subject_id", "first_end", "last_end", "channel", "instr_time", "first.voltage",
+                        F.array_contains("alerting", F.col("channel")).alias("alerting"))
+
+
 def threshold_sweep(results: DataFrame, thresholds: Sequence[Decimal]) -> DataFrame:
     """What each of ``thresholds`` would have caused: threshold, episodes, subjects with one, share of monitored
     windows with an alert, and episodes per monitored day.

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.config import DEFAULT, ScoringConfig
+from spindle.config import DEFAULT, DEFAULT_ALERT_THRESHOLD, ScoringConfig
 from spindle.operators import scoring as S
+from spindle.operators.results import episode_excerpts
 from spindle.operators.windows import sliding_windows
 from spindle.session import scratch_path
+from spindle.sinks.files import overwrite_partitions
 from spindle.sources import messages as M
 from spindle.sources import tables
 
@@ -73,6 +75,13 @@ def sample_archive_rescoring(spark: SparkSession, folder: str, cfg: ScoringConfi
     return S.score_windows(sliding_windows(samples, "instr_time", cfg), cfg)
 
 
+def _ward_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded samples of the ward monitors, kept for jobs that read them more than once."""
+    path = scratch_path(spark, "ward-samples")
+    M.decode_messages(tables.ward_messages(spark, folder), distinct=False).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def surrogate_significance(spark: SparkSession, folder: str, surrogates: int = 19, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Whether each full window of the ward monitors' signal is more regular than chance."""
     samples = M.decode_messages(tables.ward_messages(spark, folder), distinct=False)
@@ -81,7 +90,18 @@ def surrogate_significance(spark: SparkSession, folder: str, surrogates: int = 1
 
 def window_score_drift(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """How far scores on record time differ from scores on instrument time, per series of the ward monitors."""
-    path = scratch_path(spark, "window-score-drift")
-    M.decode_messages(tables.ward_messages(spark, folder), distinct=False).write.parquet(path)
-    samples = spark.read.parquet(path)
+    samples = _ward_samples(spark, folder)
     return S.score_drift(S.score_samples(samples, cfg=cfg), S.score_samples(samples, "instr_time", cfg), cfg)
+
+
+def alert_signal_excerpts(spark: SparkSession, folder: str, threshold: float = DEFAULT_ALERT_THRESHOLD, margin_seconds: int = 10,
+                          cfg: ScoringConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """The signal behind each alert of the ward monitors, on all channels, from before the episode until after
+    it; written by subject and episode, so that one can be read without the others."""
+    samples, scored = _ward_samples(spark, folder), scratch_path(spark, "ward-results")
+    S.score_samples(samples, cfg=cfg).write.parquet(scored)
+    found = episode_excerpts(samples, spark.read.parquet(scored), threshold, margin_seconds, cfg.window_seconds)
+    path = path or scratch_path(spark, "alert-excerpts")
+    episode = F.date_format("first_end", "yyyyMMdd-HHmmss")
+    overwrite_partitions(found.withColumns({"subject": F.col("subject_id"), "episode": episode}), path, ["subject", "episode"], ["channel", "instr_time"])
+    return spark.read.schema(found.schema).parquet(path).select(found.columns)
