@@ -14,8 +14,8 @@ def json_string(c: Column) -> Column:
 
 def fixed6(x: Column) -> Column:
     """A number rounded half-to-even to 6 decimals and written with exactly 6 decimals,
-    a leading '-' when negative and no exponent."""
-    return F.bround(x.cast("double"), 6).cast("decimal(38,6)").cast("string")
+    a leading '-' when negative and no exponent; NULL from 10^32 on."""
+    return F.bround(x.cast("double"), 6).try_cast("decimal(38,6)").cast("string")
 
 
 def micros_seconds_text(us: Column) -> Column:

@@ -119,16 +119,24 @@ def assemble_frames(samples: DataFrame, key: str = "offset_s",
                          for p, n in zip(positions, names)])
 
 
+def frame_header(names: Sequence[str] = MONTAGE_CHANNELS) -> str:
+    return "# Time," + ",".join(names)
+
+
+def frame_line(names: Sequence[str] = MONTAGE_CHANNELS) -> Column:
+    """A wide frame as CSV text: offset and voltages with 6 decimals, 'nan' for missing ones."""
+    return F.concat_ws(",", text.fixed6(F.col("offset_s")), *[F.coalesce(text.fixed6(F.col(channel_column(n))), F.lit("nan")) for n in names])
+
+
 def frame_text_lines(frames_df: DataFrame, names: Sequence[str] = MONTAGE_CHANNELS) -> DataFrame:
     """Frame CSV lines: line 0 is the header, line i >= 1 the i-th frame
     (``frame_no`` 0-based), every number with 6 decimals."""
-    cols = [channel_column(n) for n in names]
     body = frames_df.select(
         "subject_id", "recording_id", (F.col("frame_no") + 1).cast("int").alias("line"),
-        F.concat_ws(",", text.fixed6(F.col("offset_s")), *[text.fixed6(F.col(c)) for c in cols]).alias("text"))
+        frame_line(names).alias("text"))
     header = (frames_df.select("subject_id", "recording_id").distinct()
               .select("subject_id", "recording_id", F.lit(0).alias("line"),
-                      F.lit("# Time," + ",".join(names)).alias("text")))
+                      F.lit(frame_header(names)).alias("text")))
     return body.unionByName(header)
 
 

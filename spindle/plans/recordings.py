@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.config import DEFAULT, DEFAULT_ALERT_THRESHOLD, ScoringConfig, channel_column
+from spindle.operators import live_archive
 from spindle.operators import recordings as Rec
 from spindle.operators import results as Res
 from spindle.operators.scoring import score_windows
 from spindle.operators.windows import sliding_windows
 from spindle.plans.results import montage_names
+from spindle.session import scratch_path
 from spindle.sinks.csv_files import write_recording_texts
 from spindle.sinks.files import job_output
-from spindle.sources import edf, frames, tables
+from spindle.sources import edf, frames, messages, tables
 
 
 def edf_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,3 +267,26 @@ def bad_channel_report(spark: SparkSession, folder: str, limit: float = 5.0) ->
     edf_samples = montage_normalise(spark, folder, valid_only=True).select(F.lit("edf").alias("format"), *cols)
     csv_samples = frames_to_samples(spark, folder).select(F.lit("csv").alias("format"), *cols)
     return Rec.bad_channels(edf_samples.unionByName(csv_samples), limit)
+
+
+def live_recording_archive(spark: SparkSession, folder: str, max_pause_us: int = 1_000_000, archive: str | None = None) -> DataFrame:
+    """Archive the message stream as recordings of wide frames, so that a monitored period can be reviewed,
+    replayed or scored again like any other recording.
+
+    Below ``archive`` the job writes ``frames/<subject>/<recording>.csv`` and ``registry``, which lists the
+    recordings with their subjects and times. A rerun replaces both. The registry tells what counts: when
+    records that came later join two recordings, the second one's old file stays but is no longer listed.
+    """
+    names = montage_names(spark, folder)
+    samples = messages.decode_messages(tables.messages(spark, folder), distinct=False, voltage="double")
+    kept = scratch_path(spark, "live-recordings")
+    live_archive.live_frames(samples, names).write.parquet(f"{kept}/frames")
+    wide = spark.read.parquet(f"{kept}/frames")
+    live_archive.recording_spans(wide, max_pause_us).write.parquet(f"{kept}/spans")
+    spans = spark.read.parquet(f"{kept}/spans")
+
+    recorded = live_archive.recorded_frames(wide, spans)
+    archive = archive or job_output(spark, "live_recordings", folder)
+    write_recording_texts(spark, live_archive.recording_lines(recorded, spans, names), f"{archive}/frames")
+    live_archive.registrations(spans).write.mode("overwrite").parquet(f"{archive}/registry")
+    return recorded

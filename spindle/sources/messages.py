@@ -58,11 +58,12 @@ def _once(**fields: Column) -> Column:
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in fields.items()])))
 
 
-def parse_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_messages(raw: DataFrame, keep: Sequence[str] = (), voltage: str = "float") -> DataFrame:
     """Every input row with its decoded fields and ``reason`` (NULL when accepted).
 
     ``raw`` has the message stream's columns: key, value (binary), partition,
-    offset and timestamp (the record time). Columns named in ``keep`` are passed on.
+    offset and timestamp (the record time). Columns named in ``keep`` are passed on;
+    ``voltage`` is the type that voltages take.
     """
     given = ["key", "value", "partition", "offset", "ingest_time", *keep]
     key, value = F.col("_key"), F.col("_value")
@@ -71,7 +72,7 @@ def parse_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     df = df.select(*given, _once(
         _key_ok=_is_json_object(F.col("key"), key), subject_id=_member(key, "subject", ("STRING",), "string"),
         channel=_member(key, "ch", ("STRING",), "string"), _value_ok=_is_json_object(F.col("value"), value),
-        _seconds=_member(value, "timestamp", _NUMBER, "decimal(38,18)"), voltage=_member(value, "v", _NUMBER, "double").cast("float")))
+        _seconds=_member(value, "timestamp", _NUMBER, "decimal(38,18)"), voltage=_member(value, "v", _NUMBER, "double").cast(voltage)))
     time_ok = F.coalesce(F.col("_seconds").between(_EARLIEST, _LATEST), F.lit(False))
     reason = (F.when(F.col("key").isNull(), "key_missing")
               .when(~F.col("_key_ok"), "key_invalid")
@@ -84,7 +85,7 @@ def parse_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                      "voltage", reason.alias("reason"))
 
 
-def decode_messages(raw: DataFrame, distinct: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def decode_messages(raw: DataFrame, distinct: bool = True, keep: Sequence[str] = (), voltage: str = "float") -> DataFrame:
     """Accepted records as samples: ingest_time, subject_id, channel, instr_time,
     voltage, partition, offset, and the columns named in ``keep``.
 
@@ -92,7 +93,7 @@ def decode_messages(raw: DataFrame, distinct: bool = True, keep: Sequence[str] =
     one row. Jobs that group samples anyway pass ``distinct=False`` and remove the
     copies inside their own grouping, which saves a shuffle.
     """
-    df = parse_messages(raw, keep).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS, *keep)
+    df = parse_messages(raw, keep, voltage).where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS, *keep)
     return df.dropDuplicates(["partition", "offset"]) if distinct else df
 
 
