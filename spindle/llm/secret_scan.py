@@ -2,12 +2,14 @@
 
 Two searches run over every text. Fixed patterns find assignments to telling names,
 access keys and long hexadecimal strings. An assignment lexer reads configuration and
-source syntax (``name = "literal"``, ``"name": 'literal'``, ``name := literal``) as pairs
-of name and value; a value that is itself an assigned name stands for that name's
-literal, so ``blob = "..."; auth_token = blob`` is found. Each literal is scored by what
-the names it reaches say and by how random it looks.
-
-Offsets count code points, ends are exclusive. Null and empty texts have no findings.
+source syntax as pairs of a name and a value: ``name = "literal"``, ``"name": 'literal'``,
+``name: str = '''literal'''``, ``name := "one half" + "other half"`` and keys below a key, in braces
+or by indentation. What a name says about its value also holds for the names in that value,
+and for theirs in turn, so ``auth_token = blob`` finds the literal given to ``blob`` anywhere in the
+text. Each value is scored by what these names say and by how random its literals look together.
+
+Offsets count code points, ends are exclusive. Null and empty texts have no findings. Each
+row has its own result, repeated rows too; an empty table gives none.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,15 +34,23 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-# name, assignment sign, then a quoted or a bare value
-PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[\x20\t]*+(?::=|=>|=(?![=~>])|:(?![:/]))[\x20\t]*+"""
-                  r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]<>]+))""", re.A)
+# a name with its assignment sign, perhaps with a type between, or a brace
+ASSIGNED = re.compile(r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[\x20\t]*+"""
+                      r"""(?::(?:[\x20\t]*[A-Za-z][\w.\[\]]*+[\x20\t]*)?=(?![=~>])|=>|=(?![=~>])|:(?![:/]))|[{}]""", re.A)
+QUOTED = (r"""[rbfuRBFU]{0,2}(?:\"{3}(?P<a>(?s:.*?))\"{3}|'{3}(?P<b>(?s:.*?))'{3}|"(?P<c>(?:[^"\\\n]|\\.)*+)"|'(?P<d>(?:[^'\\\n]|\\.)*+)')""")
+# the whole value when nothing but a comment, a sign of its own or the end of the line follows
+NAMED = r"""(?P<name>[A-Za-z_$][\w.$]*+)(?=[\x20\t]*(?:[\n\r;,)}\]+#]|//|$))"""
+FIRST = re.compile(rf"""[\x20\t]*+(?:\(\s*+)?(?:{QUOTED}|{NAMED}|(?P<bare>[^\s"'`,;(){{}}\[\]<>]+))""", re.A)
+COMMENT = r"""(?:\#|//)[^\n]*+\n|/\*(?:[^*/]|\*(?!/)|/(?!\*))*+\*/"""
+# joined by a sign, or one string straight after another that is no name itself
+NEXT = re.compile(rf"""(?:\s|\\\n|{COMMENT})*+(?:(?P<sign>\+|\.{{1,2}}(?=\s))(?:\s|{COMMENT})*+(?:{QUOTED}|{NAMED})|{QUOTED.replace("?P<", "?P<x")}(?![\x20\t]*[:=]))""", re.A)
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3,
              "credentials": 3, "bearer": 3, "private": 2, "auth": 2, "access": 1, "key": 2, "pass": 2, "signature": 2,
              "pin": 1, "salt": 1, "cert": 1}
 PLACEHOLDER = re.compile(r"(?i)^(?:true|false|null|none|nil|undefined|changeme|example.*|your.*|test|dummy|x+|\*+|\.+|\$\{?.*|%.*|https?:.*)$")
 THRESHOLD = 5.0
+WEAK = 0.1  # one word such as "access" needs a very random value beside it
 
 
 class Finding(NamedTuple):
@@ -51,9 +63,10 @@ class Finding(NamedTuple):
         return f"{KINDS[self.kind]}:{self.start}:{self.end}"
 
 
-def name_score(name: str) -> int:
+def name_score(name: str) -> float:
     """How strongly a name says that its value is secret."""
-    return min(4, sum(SENSITIVE.get(p.lower(), 0) for p in NAME_PARTS.findall(name)))
+    score = min(4, sum(SENSITIVE.get(p.lower(), 0) for p in NAME_PARTS.findall(name)))
+    return WEAK if score == 1 else score
 
 
 def literal_score(value: str) -> float:
@@ -66,18 +79,98 @@ def literal_score(value: str) -> float:
     return min(entropy, 4.0) / 2 + min(n, 24) / 12 + (kinds - 1) * 0.75
 
 
+class Value(NamedTuple):
+    """What a name is given: spans of literals, spans of what may be names, and how telling the keys above the name are."""
+
+    name: str
+    literals: list[tuple[int, int]]
+    names: list[tuple[int, int]]
+    above: float
+
+
+def read_value(text: str, at: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]], int]:
+    """Literals and possible names of the value at ``at``, and where it ends."""
+    literals, names = [], []
+    part = FIRST.match(text, at)
+    while part:
+        at = part.end()
+        group = part.lastgroup
+        if group != "sign":
+            (names if group == "name" else literals).append(part.span(group))
+        part = None if group == "bare" else NEXT.match(text, at)
+    return literals, names, at
+
+
+def assignments(text: str) -> Iterator[Value]:
+    """All assignments of ``text`` in order."""
+    braces: list[float] = []  # how telling the key of each open brace is, those around it included
+    indents: list[tuple[int, float]] = []  # the same for keys with an indented block below them
+    at = last = 0
+    opened = (0, 0.0)  # end and telling of the last key without a value
+    while m := ASSIGNED.search(text, at):
+        if m[0] == "{":
+            outer = braces[-1] if braces else 0
+            braces.append(max(outer, opened[1] if not text[opened[0]:m.start()].strip() else 0))
+        elif m[0] == "}":
+            if braces:
+                braces.pop()
+        else:
+            line = text.rfind("\n", last, m.start())
+            if line >= 0 or last == 0:
+                column = m.start() - line - 1
+                while indents and indents[-1][0] >= column:
+                    indents.pop()
+            above = max(braces[-1] if braces else 0, indents[-1][1] if indents else 0)
+            literals, names, end = read_value(text, m.end())
+            if literals or names:
+                # a key above counts a little less, and only for names that say nothing themselves
+                yield Value(m[1], literals, names, 0 if name_score(m[1]) else max(above - 1, 0))
+                at = last = end
+                continue
+            opened = m.end(), max(above, name_score(m[1]))
+            if (line >= 0 or last == 0) and text[m.end():m.end() + 1] in ("\n", "\r"):
+                indents.append((column, opened[1]))
+        at = last = m.end()
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, by assignment or through another name."""
-    literals: dict[str, tuple[int, int]] = {}
+    """Spans of literals that reach a sensitive name, by assignment or through other names."""
+    values = list(assignments(text))
+    defined = {v.name for v in values}
+    telling: dict[str, float] = {}
+    given: dict[str, set[str]] = {}
+    constants: dict[str, list[tuple[int, int]]] = {}
+    waiting = []
+
+    def tell(name: str, score: float) -> None:
+        if telling.get(name, 0) < score:
+            telling[name] = score
+            waiting.append(name)
+
+    read = []
+    for v in values:
+        # what no assignment defines is a literal without quotes
+        names = [text[a:b] for a, b in v.names if text[a:b] in defined]
+        literals = v.literals + [(a, b) for a, b in v.names if text[a:b] not in defined]
+        read.append((v.name, literals, names, v.above))
+        given.setdefault(v.name, set()).update(names)
+        if literals:
+            constants[v.name] = literals
+        tell(v.name, name_score(v.name))
+        for other in names:
+            tell(other, v.above)
+    while waiting:
+        name = waiting.pop()
+        for other in given.get(name, ()):
+            tell(other, telling[name])
     found = set()
-    for m in PAIR.finditer(text):
-        name, group = m[1], m.lastindex
-        span = m.span(group)
-        if group == 4:
-            span = literals.get(m[4].rstrip("."), span)
-        literals[name] = span
-        if (named := name_score(name)) and named + literal_score(text[span[0]:span[1]]) >= THRESHOLD + (named < 2):
-            found.add(span)
+    for name, literals, names, above in read:
+        named = max(telling.get(name, 0), above)
+        if named > 0 and (literals or len(names) > 1):
+            # constants in a sum belong to the secret; a constant alone is judged where it is defined
+            parts = sorted({*literals, *(span for n in set(names) for span in constants.get(n, ()))})
+            if named + literal_score("".join(text[a:b] for a, b in parts)) >= THRESHOLD:
+                found.update(span for span in parts if span[0] < span[1])
     return sorted(found)
 
 
@@ -87,9 +180,9 @@ def find_secrets(text: str) -> list[Finding]:
     found += [Finding(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [Finding(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        known = list(found)
-        found += [Finding(a, 3, b, a) for a, b in assigned_literals(text)
-                  if not any(f.start <= a and b <= f.end for f in known)]
+        known = sorted(found)
+        starts, reach = [f.start for f in known], list(accumulate((f.end for f in known), max, initial=0))
+        found += [Finding(a, 3, b, a) for a, b in assigned_literals(text) if reach[bisect_right(starts, a)] < b]
     return sorted(found)
 
 
