@@ -16,7 +16,7 @@ def test_shape_coreference_and_distinctness(make_docs):
     assert rows[5] == (0, texts[5])
     a, b = rows[0][1], rows[1][1]
     assert re.fullmatch(r"Call \+\d \(\d{3}\) \d{3}-\d{4} or \d{3}\.\d{3}\.\d{4} now", a) and "555-7713" not in a
-    assert a[5:22] == b[6:23]
+    assert a[5:22] == b[6:23] and a[8:22].translate({40: None, 41: None, 32: None, 45: None}) == a[26:38].replace(".", "")
     card = re.search(r"card (\d{4} \d{4} \d{4} \d{4}) / (\d{16})", b)
     assert card[1].replace(" ", "") == card[2] != "9807915762804490"
     names = re.fullmatch(r"Mrs (\w+a) (\w+) met Mr\. (\w+n) (\w+)\. Mrs (\w+) left\.", rows[2][1])
@@ -40,9 +40,30 @@ def test_every_mention_of_a_name(make_docs):
     assert rows[4] == texts[4]
 
 
+def test_names_that_are_words(make_docs):
+    texts = ["Mr Will May said he will come in May. Will you? May I?", "John Smith wrote to Mary Jones. Smith waits; Jones reads.", "Elizabeth is a name. Paris Hotel"]
+    rows = {r.doc_id: r.text for r in replace_entities(make_docs(texts)).collect()}
+    assert re.fullmatch(r"Mr (?!Will)\w+ (?!May)\w+ said he will come in May\. Will you\? May I\?", rows[0])
+    names = re.fullmatch(r"(\w+n) (\w+) wrote to (\w+a) (\w+)\. (\w+) waits; (\w+) reads\.", rows[1])
+    assert names and names[2] == names[5] != "Smith" and names[4] == names[6] != "Jones"
+    assert rows[2] == texts[2]
+
+
+def test_full_shapes_grow(spark):
+    entities = [("social", str(i), None) for i in range(8)]
+    rows = surrogates(spark.createDataFrame(entities, "kind string, entity string, gender string"), "key").collect()
+    assert len({r.surrogate for r in rows}) == 8 and not {r.surrogate for r in rows} & {e for _, e, _ in entities}
+
+
+def test_key_decides(make_docs):
+    docs = make_docs(["Mr Tom Keller, 017.555.7713"])
+    first, again, other, none = [replace_entities(docs, key=k).first().text for k in ("one", "one", "two", None)]
+    assert first == again and len({first, other, none}) == 3
+
+
 def test_crowded_shapes_stay_distinct(spark):
     entities = [("name", f"{a}{b}", None) for a in "bcdfg" for b in "aeiou"] + [("social", str(i), None) for i in range(4)]
-    rows = surrogates(spark.createDataFrame(entities, "kind string, entity string, gender string")).collect()
+    rows = surrogates(spark.createDataFrame(entities, "kind string, entity string, gender string"), "key").collect()
     assert len({(r.kind, r.surrogate) for r in rows}) == len(rows) == len(entities)
     assert not {r.surrogate for r in rows} & {e for _, e, _ in entities}
 
