@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators import monitoring as Mon
+from spindle.session import task_count
 from spindle.sources import messages as M
 from spindle.sources import tables
 
@@ -15,11 +16,11 @@ def _samples(spark: SparkSession, folder: str, distinct: bool) -> DataFrame:
 
 
 def clock_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Mon.clock_drift(_samples(spark, folder, distinct=False))
+    return Mon.clock_drift(_samples(spark, folder, distinct=False), tasks=task_count(tables.messages(spark, folder)))
 
 
 def ingest_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return Mon.ingest_rate(_samples(spark, folder, distinct=False))
+    return Mon.ingest_rate(_samples(spark, folder, distinct=False), task_count(tables.messages(spark, folder)))
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:

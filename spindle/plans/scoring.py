@@ -14,7 +14,7 @@ from spindle.config import DEFAULT, DEFAULT_ALERT_THRESHOLD, ScoringConfig
 from spindle.operators import scoring as S
 from spindle.operators.results import episode_excerpts
 from spindle.operators.windows import sliding_windows
-from spindle.session import scratch_path
+from spindle.session import scratch_path, task_count
 from spindle.sinks.files import overwrite_partitions
 from spindle.sources import messages as M
 from spindle.sources import tables
@@ -27,7 +27,8 @@ def message_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_windows(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT,
                     with_points: bool = True, time_col: str = "ingest_time") -> DataFrame:
-    return sliding_windows(message_samples(spark, folder), time_col, cfg, with_points=with_points)
+    tasks = task_count(tables.messages(spark, folder))
+    return sliding_windows(message_samples(spark, folder), time_col, cfg, with_points=with_points, tasks=tasks)
 
 
 def window_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +72,9 @@ def abnormality_indicator_full(spark: SparkSession, folder: str, cfg: ScoringCon
 def sample_archive_rescoring(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT,
                              archive: DataFrame | None = None) -> DataFrame:
     """Rescore stored samples on instrument time, so delivery stalls leave no trace."""
-    samples = archive if archive is not None else M.decode_messages(tables.messages(spark, folder))
-    return S.score_windows(sliding_windows(samples, "instr_time", cfg), cfg)
+    if archive is None:
+        return S.score_windows(message_windows(spark, folder, cfg, time_col="instr_time"), cfg)
+    return S.score_samples(archive, "instr_time", cfg)
 
 
 def _ward_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +87,15 @@ def _ward_samples(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_significance(spark: SparkSession, folder: str, surrogates: int = 19, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """Whether each full window of the ward monitors' signal is more regular than chance."""
     samples = M.decode_messages(tables.ward_messages(spark, folder), distinct=False)
-    return S.surrogate_significance(sliding_windows(samples, cfg=cfg), surrogates, cfg)
+    tasks = task_count(tables.ward_messages(spark, folder))
+    return S.surrogate_significance(sliding_windows(samples, cfg=cfg, tasks=tasks), surrogates, cfg)
 
 
 def window_score_drift(spark: SparkSession, folder: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """How far scores on record time differ from scores on instrument time, per series of the ward monitors."""
     samples = _ward_samples(spark, folder)
-    return S.score_drift(S.score_samples(samples, cfg=cfg), S.score_samples(samples, "instr_time", cfg), cfg)
+    tasks = task_count(samples)
+    return S.score_drift(S.score_samples(samples, cfg=cfg, tasks=tasks), S.score_samples(samples, "instr_time", cfg, tasks=tasks), cfg)
 
 
 def alert_signal_excerpts(spark: SparkSession, folder: str, threshold: float = DEFAULT_ALERT_THRESHOLD, margin_seconds: int = 10,
@@ -99,7 +103,7 @@ def alert_signal_excerpts(spark: SparkSession, folder: str, threshold: float = D
     """The signal behind each alert of the ward monitors, on all channels, from before the episode until after
     it; written by subject and episode, so that one can be read without the others."""
     samples, scored = _ward_samples(spark, folder), scratch_path(spark, "ward-results")
-    S.score_samples(samples, cfg=cfg).write.parquet(scored)
+    S.score_samples(samples, cfg=cfg, tasks=task_count(samples)).write.parquet(scored)
     found = episode_excerpts(samples, spark.read.parquet(scored), threshold, margin_seconds, cfg.window_seconds)
     path = path or scratch_path(spark, "alert-excerpts")
     episode = F.date_format("first_end", "yyyyMMdd-HHmmss")

@@ -13,6 +13,7 @@ from fixtures import signal_samples
 from spindle.functions import signal
 from spindle.operators import scoring as S
 from spindle.operators.windows import sliding_windows
+from spindle.session import task_count
 
 
 def _score(df):
@@ -101,3 +102,23 @@ def test_score_drift_with_a_clock_an_hour_off(spark):
                 ("s", "c", None, at(32 - 3600), None), ("s", "d", None, at(0), None)]
     rows = {r.channel: tuple(r)[2:] for r in S.score_drift(spark.createDataFrame(live, schema), spark.createDataFrame(rescored, schema)).collect()}
     assert rows == {"c": (3, 3, 2, -0.125, 0.5), "d": (0, 0, 0, None, None)}
+
+
+def test_windows_take_one_shuffle_shared_by_the_size_of_the_table(spark):
+    samples = signal_samples(spark, subjects=1, channels=1, seconds=70)
+    assert task_count(samples, rows_per_task=1000) == 18
+    windows = sliding_windows(samples, tasks=18)
+    plan = windows._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    assert plan.count("Exchange ") == 1
+    assert windows.rdd.getNumPartitions() == 18
+    # windows on both sides of a block's end are whole
+    assert [r.records for r in windows.orderBy("window_start").collect()] == [1024, 2048, 3072, *[4096] * 14, 3584, 2560, 1536, 512]
+
+
+def test_missed_windows(spark):
+    first, *others = signal_samples(spark, subjects=1, channels=1, seconds=4).randomSplit([0.5, 0.5], 1)
+    late = others[0].withColumn("missed", F.lit(3))
+    # a copy that came later takes nothing away from the record
+    samples = first.withColumn("missed", F.lit(0)).union(late).union(first.withColumn("missed", F.lit(4)))
+    got = [r.records for r in sliding_windows(samples).orderBy("window_start").collect()]
+    assert got == [first.count()] * 3 + [1024]
