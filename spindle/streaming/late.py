@@ -1,100 +1,51 @@
 """What the watermark of a live job does to late records, counted per window.
 
 The live job's watermark follows the latest record time by a few seconds. Records behind it are
-late; they still join windows that are open and are dropped from those that have closed. Spark
-doesn't tell which, so this job reads the same stream with custom state: per stream partition and
-pane (one slide of record time) it keeps how many records came in time and how many late, until
-timers close the pane's windows. Counts go out when a window closes, and records that come
-after that at once, so the sums over all that went out are the report.
+late; they still join windows that are open and are dropped from those that have closed. This job
+reads the same stream with the same watermark. Each micro-batch adds the counts of its own records
+to the windows they belong to, so the sums over all that went out are the report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.query import StreamingQuery
 
 from spindle.config import DEFAULT, ScoringConfig
-from spindle.sources import messages as M
-from spindle.streaming.live import start_parquet
+from spindle.streaming.arrivals import Arrivals, start_arrivals
 
 COUNTS = ("on_time", "joined_late", "dropped")
-# Spark drops records behind its own watermark before custom state sees them. So this job's
-# watermark follows at a distance, and the live job's is a fixed time ahead of it.
-RETENTION_SECONDS = 7 * 86_400
-
-
-class LateRecords(StatefulProcessor):
-    """Counts the records of one (partition, pane) for each window that holds the pane.
-
-    A pane's windows are told apart by where they end, in slides from the pane's start.
-    """
-
-    def __init__(self, cfg: ScoringConfig):
-        self.slide, self.windows = cfg.slide_seconds * 1000, cfg.panes_per_window
-        self.ahead = (RETENTION_SECONDS - cfg.watermark_seconds) * 1000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.counts = handle.getValueState("counts", "on_time array<bigint>, late array<bigint>")
 
-    def _rows(self, pane: int, ends: list[int], counts: list[tuple[int, int, int]]) -> Iterator[pd.DataFrame]:
-        if ends:
-            starts = [(pane + end - self.windows) * self.slide for end in ends]
-            yield pd.DataFrame({"start_ms": starts, **{name: [c[i] for c in counts] for i, name in enumerate(COUNTS)}})
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pane = int(key[1])
-        watermark = timerValues.getCurrentWatermarkInMs() + self.ahead
-        # a record that is stored twice comes in one batch, as its place in the partition is the same
-        records = pd.concat(list(rows)).drop_duplicates("offset")
-        late = int((records.ingest_us.to_numpy() < watermark * 1000).sum())
-        in_time = len(records) - late
-        ends = range(1, self.windows + 1)
-        closed = [end for end in ends if (pane + end) * self.slide <= watermark]
-        if len(closed) < self.windows:
-            known = self.counts.get() if self.counts.exists() else None
-            counts = np.array(known if known is not None else np.zeros((2, self.windows)), np.int64)
-            counts[:, len(closed):] += np.array([[in_time], [late]])
-            self.counts.update((counts[0].tolist(), counts[1].tolist()))
-            if known is None:
-                for end in ends[len(closed):]:
-                    # timers fire once the watermark has passed them
-                    self.handle.registerTimer((pane + end) * self.slide - self.ahead - 1)
-        yield from self._rows(pane, closed, [(0, 0, len(records))] * len(closed))
-
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        pane = int(key[1])
-        end = (expiredTimerInfo.getExpiryTimeInMs() + 1 + self.ahead) // self.slide - pane
-        in_time, late = self.counts.get()
-        if end == self.windows:
-            self.counts.clear()
-        yield from self._rows(pane, [end], [(in_time[end - 1], late[end - 1], 0)])
-
-
-def late_record_counts(raw: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
-    """start_ms (of a window) and what has to be added to its ``COUNTS``."""
-    records = (M.parse_messages(raw).where(F.col("reason").isNull()).select("partition", "offset", "ingest_time")
-               .withWatermark("ingest_time", f"{RETENTION_SECONDS} seconds"))
+def late_record_counts(arrived: Arrivals, cfg: ScoringConfig = DEFAULT) -> DataFrame:
+    """start_ms (of a window), what a micro-batch adds to its ``COUNTS``, and the watermark after it."""
+    slide = cfg.slide_seconds * 1000
+    # a record that is stored twice comes in one batch, as its place in the partition is the same
+    records = arrived.samples.where("fresh").repartition(arrived.tasks, "partition", "offset").dropDuplicates(["partition", "offset"])
     us = F.unix_micros("ingest_time")
-    records = records.select("ingest_time", "partition", "offset", us.alias("ingest_us"), F.floor(us / (cfg.slide_seconds * 1_000_000)).alias("pane"))
-    return records.groupBy("partition", "pane").transformWithStateInPandas(
-        LateRecords(cfg), "start_ms bigint, " + ", ".join(f"{c} bigint" for c in COUNTS), "Append", "EventTime")
+    panes = records.groupBy(F.floor(us / (slide * 1000)).alias("pane"), "missed", F.coalesce(us < F.col("watermark"), F.lit(False)).alias("late")).count()
+    # a pane's windows are told apart by where they end, in slides from the pane's start
+    ends = panes.select("*", F.explode(F.sequence(F.lit(1), F.lit(cfg.panes_per_window))).alias("end"))
+    place = F.when(F.col("end") <= F.col("missed"), "dropped").when(F.col("late"), "joined_late").otherwise("on_time")
+    start = ((F.col("pane") + F.col("end") - cfg.panes_per_window) * slide).alias("start_ms")
+    counts = ends.select(start, *[F.when(place == c, F.col("count")).otherwise(0).alias(c) for c in COUNTS])
+    return counts.groupBy("start_ms").agg(*[F.sum(c).alias(c) for c in COUNTS]).withColumn("watermark", F.lit(arrived.after).cast("bigint"))
 
 
 def start_late_report(raw: DataFrame, path: str, checkpoint: str, cfg: ScoringConfig = DEFAULT, trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Append the counts of closed windows, and of records that came after that, to ``path``."""
-    return start_parquet(late_record_counts(raw, cfg), path, checkpoint, None, trigger)
+    """Append the counts of every micro-batch to ``path``."""
+
+    def use(arrived: Arrivals, batch_id: int) -> None:
+        late_record_counts(arrived, cfg).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return start_arrivals(raw, use, checkpoint, cfg, trigger)
 
 
 def late_report(counts: DataFrame, cfg: ScoringConfig = DEFAULT) -> DataFrame:
     """One row per closed window: window_start, window_end, on_time, joined_late and dropped, which
     add up to all records of the window's time."""
     sums = counts.groupBy("start_ms").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    return sums.select(F.timestamp_millis("start_ms").alias("window_start"),
-                       F.timestamp_millis(F.col("start_ms") + cfg.window_seconds * 1000).alias("window_end"), *COUNTS)
+    end_ms = F.col("start_ms") + cfg.window_seconds * 1000
+    closed = sums.crossJoin(F.broadcast(counts.agg(F.max("watermark").alias("watermark")))).where(end_ms * 1000 <= F.col("watermark"))
+    return closed.select(F.timestamp_millis("start_ms").alias("window_start"), F.timestamp_millis(end_ms).alias("window_end"), *COUNTS)
