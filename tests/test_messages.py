@@ -95,3 +95,17 @@ def test_trailing_text_and_impossible_times_are_rejected(spark, tmp_path):
     assert [r.reason for r in rows] == [None, "value_invalid", "value_invalid", "value_invalid", "time_missing", "time_missing"]
     _raw(spark, [(key, values[0])]).write.parquet(str(tmp_path / "eeg_messages.parquet"))
     assert messages.message_rejects(spark, str(tmp_path)).count() == 0
+
+
+def test_plain_messages_are_read_as_parsed_ones(spark):
+    # Made-up messages; a space more makes each take the way through the JSON parser.
+    numbers = ["5", "-0.0", "0.1", "1773045604.622903", "-1.99999999", "9999999999.12345678", "8.700000", "16777217.5"]
+    plain = [(f'{{"subject": "s {i}", "ch": "C3-P3"}}', f'{{"timestamp": {n}, "v": {n}}}') for i, n in enumerate(numbers)]
+    rows = [(k.encode(), v.encode()) for k, v in plain + [(k + " ", v + " ") for k, v in plain]]
+    raw = _raw(spark, rows)
+    is_plain = M._is_plain(F.col("key"), M._PLAIN_KEY) & M._is_plain(F.col("value"), M._PLAIN_VALUE)
+    assert [r[0] for r in raw.orderBy("offset").select(is_plain).collect()] == [True] * len(plain) + [False] * len(plain)
+    for voltage in ("float", "double"):
+        read = M.parse_messages(raw, voltage=voltage).orderBy("offset").select("subject_id", "channel", "reason", F.unix_micros("instr_time"), F.col("voltage").cast("string"))
+        got = [tuple(r) for r in read.collect()]
+        assert got[:len(plain)] == got[len(plain):] and got[3][3] == 1_773_045_604_622_903
