@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spindle.config import MONTAGE_CHANNELS, TAPE_LAYOUTS, channel_column
 from spindle.operators import recordings as Rec
+from spindle.plans import recordings
 from spindle.sources import edf, frames
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -127,3 +128,13 @@ def test_headers_with_blank_numbers_are_skipped(spark):
     files = _files(spark, [(f"archive/edf/s1/s1_0{i}.edf", c) for i, c in enumerate([good, *blank])])
     samples = edf.decode_signals(edf.all_signals(edf.edf_headers(files, keep_content=True)))
     assert {(r.recording_id, r["count"]) for r in samples.groupBy("recording_id").count().collect()} == {("s1_00", 1024)}
+
+
+def test_samples_are_joined_with_nothing_after_decoding(spark, sf001):
+    samples = recordings._edf_valid_samples(spark, sf001, 4)
+    plan = samples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Join")
+    first = {r.recording_id: r.t for r in samples.groupBy("recording_id").agg(F.min("instr_time").alias("t")).collect()}
+    headers = edf.edf_headers(spark.read.parquet(f"{sf001}/edf_files.parquet"))
+    starts = {r.recording_id: r.start_time for r in headers.collect()}
+    assert first and all(starts[k] == t for k, t in first.items())
