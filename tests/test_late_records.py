@@ -14,6 +14,7 @@ from spindle.plans import streams
 from spindle.sinks.files import replace_rows
 from spindle.sources.messages import decode_messages
 from spindle.streaming.live import MESSAGE_SCHEMA
+from spindle.streaming.replay import arrival_slices
 
 T0 = dt.datetime(2026, 3, 10, 8, tzinfo=dt.timezone.utc)
 # ten samples a second, so that small windows pass the gate
@@ -103,3 +104,15 @@ def test_replaced_rows(spark, tmp_path):
         write([(2, 1, "new"), (4, 1, "more"), (5, 3, "day")])
         got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "day", "v").collect())
         assert got == [(1, 1, "a"), (2, 1, "new"), (3, 2, "c"), (4, 1, "more"), (5, 3, "day")]
+
+
+def test_arrival_order_is_shared_out_evenly(spark):
+    """A single stream partition is dealt to all tasks, not to one or two of them."""
+    none = F.lit(None).cast("binary")
+    raw = spark.range(300_000).select(none.alias("key"), none.alias("value"), F.lit("eeg-raw").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                      F.timestamp_millis(1_773_129_600_000 + F.col("id")).alias("timestamp"), F.lit(0).alias("timestampType"))
+    sliced = arrival_slices(raw.union(raw.where("offset % 1000 = 7")))
+    assert sliced.count() == sliced.select("offset").distinct().count() == 300_000
+    # each task wrote one file
+    shares = [spark.read.parquet(path).count() for path in sliced.inputFiles()]
+    assert max(shares) < 0.75 * sum(shares)
