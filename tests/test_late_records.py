@@ -14,7 +14,7 @@ from spindle.plans import streams
 from spindle.sinks.files import replace_rows
 from spindle.sources.messages import decode_messages
 from spindle.streaming.live import MESSAGE_SCHEMA
-from spindle.streaming.replay import arrival_slices
+from spindle.streaming.replay import arrival_slices, replay
 
 T0 = dt.datetime(2026, 3, 10, 8, tzinfo=dt.timezone.utc)
 # ten samples a second, so that small windows pass the gate
@@ -116,3 +116,22 @@ def test_arrival_order_is_shared_out_evenly(spark):
     # each task wrote one file
     shares = [spark.read.parquet(path).count() for path in sliced.inputFiles()]
     assert max(shares) < 0.75 * sum(shares)
+
+
+def test_no_query_runs_while_a_step_lands(spark, ward, tmp_path):
+    """A running query could read the first files of a step before the others are there."""
+    seen = []
+
+    class Query:
+        def __init__(self):
+            seen.append(len(list(tmp_path.glob("source/step=*/_SUCCESS"))))
+
+        def processAllAvailable(self):
+            seen.append("done")
+
+        def stop(self):
+            seen.append("stopped")
+
+    raw = spark.read.parquet(f"{ward[0]}/ward_messages.parquet")
+    replay(arrival_slices(raw), str(tmp_path / "source"), Query, steps=3)
+    assert seen == [1, "done", "stopped", 2, "done", "stopped", 3, "done", "stopped"]
