@@ -61,3 +61,12 @@ def test_no_rows_and_codes(make_docs):
     assert remove_repeats(make_docs([])).count() == 0
     keys = np.unique(np.random.default_rng(0).integers(0, 2**64, 1000, dtype=np.uint64))
     assert (front_decode(front_code(keys), len(keys)) == keys).all()
+
+
+def test_blocks_hold_whole_texts_and_fit_the_cache():
+    sizes = np.random.default_rng(5).integers(0, 5000, 1000)
+    data = np.random.default_rng(6).integers(0, 256, sizes.sum(), dtype=np.uint8)
+    blocks = list(repeated_passages._blocks(data, sizes))
+    assert (np.concatenate([block for _, block, _ in blocks]) == data).all()
+    assert (np.concatenate([room for _, _, room in blocks]) == np.concatenate([np.arange(n, 0, -1) for n in sizes])).all()
+    assert max(8 * len(block) for _, block, _ in blocks) < 1 << 20  # bytes of hashes
