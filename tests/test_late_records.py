@@ -12,6 +12,7 @@ from spindle.config import ScoringConfig
 from spindle.operators.scoring import score_samples
 from spindle.plans import streams
 from spindle.sinks.files import replace_rows
+from spindle.sources import messages
 from spindle.sources.messages import decode_messages
 from spindle.streaming.live import MESSAGE_SCHEMA
 from spindle.streaming.replay import arrival_slices, replay
@@ -96,6 +97,13 @@ def test_repair_of_windows_with_drops(spark, ward, tmp_path):
     assert table() == first
 
 
+def test_repair_decodes_messages_once(spark, ward, monkeypatch):
+    calls = []
+    monkeypatch.setattr(messages, "decode_messages", lambda *a, **k: calls.append(a) or decode_messages(*a, **k))
+    assert streams.late_window_repair(spark, ward[0], SLOW, state_partitions=2).count() > 0
+    assert len(calls) == 1
+
+
 def test_replaced_rows(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "k int, day int, v string"
     write = lambda rows: replace_rows(spark.createDataFrame(rows, schema), path, ["k"], "day")

@@ -61,6 +61,14 @@ def test_entropy_brute_force():
     assert math.isclose(signal.approximate_entropy(z), phi(2) - phi(3), rel_tol=1e-12)
 
 
+def test_entropy_at_the_edge_of_the_tolerance():
+    # differences of tenths are rounded to either side of 0.3
+    z = np.random.default_rng(4).integers(-9, 10, 300) / 10
+    runs = [np.stack([z[q:len(z) - m + 1 + q] for q in range(m)]) for m in (2, 3)]
+    phi = [np.log((np.abs(x[:, :, None] - x[:, None]).max(axis=0) <= 0.3).mean(axis=1)).mean() for x in runs]
+    assert math.isclose(signal.approximate_entropy(z, r=0.3), phi[0] - phi[1], rel_tol=1e-12)
+
+
 def test_phase_hash_and_surrogate_lengths():
     assert int(hashlib.md5(b"42|a|1").hexdigest()[:8], 16) == 3663230981
     u = signal.phase_draws(42, "a", "b", 16_000_000, 3)
